@@ -126,34 +126,49 @@ def delete_latest_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     return cells.join(removed, VERSION_KEY, "left_anti")
 
 
-def _replay_cell(events: pd.DataFrame) -> pd.DataFrame:
-    """Replays one cell's events in order with a max-heap of present versions.
+def _replay_sorted(batches):
+    """Replays the events of many cells, streamed sorted by cell and then by order.
 
-    Event kinds: 'initial' and 'put' write a version, 'delete_latest' removes the newest one.
+    One cell is held at a time: a dict of present versions and a max-heap over them. Event kinds:
+    'initial' and 'put' write a version, 'delete_latest' removes the newest present one.
     """
-    present: dict[int, str] = {}
-    heap: list[int] = []
-    for kind, version, value in zip(events["kind"], events["version"], events["value"]):
-        if kind == "delete_latest":
-            while heap and -heap[0] not in present:
-                heapq.heappop(heap)
-            if heap:
-                present.pop(-heapq.heappop(heap))
-        else:
-            v = int(version)
-            if v not in present:
-                heapq.heappush(heap, -v)
-            present[v] = value
-    return pd.DataFrame({"version": pd.Series(list(present.keys()), dtype="int64"),
-                         "value": pd.Series(list(present.values()), dtype="object")})
-
-
-def _replay_groups(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_order", kind="stable")
-    out = _replay_cell(pdf)
-    keys = {name: pd.Series([key[i]] * len(out), dtype="object") for i, name in enumerate(CELL)}
-    return pd.DataFrame({**keys, "version": out["version"].to_numpy(),
-                         "value": out["value"].to_numpy()})
+    key, present, heap = None, {}, []
+    out = {c: [] for c in CELL_COLUMNS}
+
+    def flush():
+        for version, value in present.items():
+            out["row_key"].append(key[0])
+            out["family"].append(key[1])
+            out["qualifier"].append(key[2])
+            out["version"].append(version)
+            out["value"].append(value)
+
+    for pdf in batches:
+        for row in zip(pdf["row_key"], pdf["family"], pdf["qualifier"], pdf["kind"],
+                       pdf["version"], pdf["value"]):
+            if row[:3] != key:
+                if key is not None:
+                    flush()
+                key, present, heap = row[:3], {}, []
+            if row[3] == "delete_latest":
+                while heap and -heap[0] not in present:
+                    heapq.heappop(heap)
+                if heap:
+                    present.pop(-heapq.heappop(heap))
+            else:
+                version = int(row[4])
+                if version not in present:
+                    heapq.heappush(heap, -version)
+                present[version] = row[5]
+        if out["row_key"]:
+            yield pd.DataFrame({c: pd.Series(v, dtype="int64" if c == "version" else "object")
+                                for c, v in out.items()})
+            out = {c: [] for c in CELL_COLUMNS}
+    if key is not None:
+        flush()
+    if out["row_key"]:
+        yield pd.DataFrame({c: pd.Series(v, dtype="int64" if c == "version" else "object")
+                            for c, v in out.items()})
 
 
 def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int = 32) -> DataFrame:
@@ -165,8 +180,10 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int =
 
     Only the mutations after a cell's last ``delete_column`` matter, and only a cell's
     ``k`` newest starting versions can be reached by its ``k`` latest-version deletes. Cells
-    without such deletes are resolved with joins and ``max_by``; the others are replayed per cell
-    over just their remaining mutations and ``k`` newest versions (``applyInPandas``).
+    without such deletes are resolved with joins and ``max_by``; the others are replayed over
+    just their remaining mutations and ``k`` newest versions: the events are hash-partitioned by
+    cell, sorted, and streamed through one Python fold per partition (``mapInPandas``) that holds
+    a single cell at a time.
     """
     muts = mutations.where(F.col("kind").isin("put", "delete_column", "delete_latest")
                            & ~((F.col("kind") == "put") & F.col("version").isNull()))
@@ -193,7 +210,8 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int =
     events = (live.join(pops.select(*CELL), CELL, "left_semi")
               .select(*CELL, "kind", "version", "value", F.col("mutation_id").alias("_order")))
     replayed = (initial.unionByName(events)
-                .groupBy(*CELL).applyInPandas(_replay_groups, CELL_SCHEMA))
+                .repartition(*CELL).sortWithinPartitions(*CELL, "_order")
+                .mapInPandas(_replay_sorted, CELL_SCHEMA))
     untouched = (hot_base.join(reachable, VERSION_KEY, "left_anti")
                  .join(replayed.select(*VERSION_KEY), VERSION_KEY, "left_anti"))
     return simple.unionByName(untouched).unionByName(replayed)
