@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import checkpoint_root
+
 # The per-cell replay runs in Python workers; ship this module's code with the function so the
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,21 +103,26 @@ def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     return cells.join(deletes.select(*CELL).distinct(), CELL, "left_anti")
 
 
-def newest_versions_to_remove(cells: DataFrame, counts: DataFrame, k_col: str = "_k",
-                              salt_buckets: int = 32) -> DataFrame:
-    """The ``k`` newest versions of each cell listed in ``counts`` (``cell + [k_col]``).
+def top_versions(rows: DataFrame, k_col: str = "_k", salt_buckets: int = 32) -> DataFrame:
+    """Of each cell's rows, the ``k_col`` newest versions (``k_col`` is constant per cell).
 
     Ranking runs in two salted stages so that no task ranks a whole hot cell: versions are first
     spread over ``salt_buckets`` sub-groups, each keeps its own ``k`` newest, and only those
     survivors (at most ``salt_buckets * k`` per cell) are ranked together.
     """
-    affected = cells.select(*VERSION_KEY).join(counts.select(*CELL, k_col), CELL)
-    salted = affected.withColumn("_salt", F.pmod(F.xxhash64("version"), F.lit(salt_buckets)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("version"), F.lit(salt_buckets)))
     w1 = Window.partitionBy(*CELL, "_salt").orderBy(F.col("version").desc())
     stage1 = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= F.col(k_col))
     w2 = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
     stage2 = stage1.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= F.col(k_col))
-    return stage2.select(*VERSION_KEY)
+    return stage2.drop("_salt", "_r")
+
+
+def newest_versions_to_remove(cells: DataFrame, counts: DataFrame, k_col: str = "_k",
+                              salt_buckets: int = 32) -> DataFrame:
+    """The ``k`` newest versions of each cell listed in ``counts`` (``cell + [k_col]``)."""
+    affected = cells.select(*VERSION_KEY).join(counts.select(*CELL, k_col), CELL)
+    return top_versions(affected, k_col, salt_buckets).select(*VERSION_KEY)
 
 
 def delete_latest_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -187,33 +194,39 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int =
     """
     muts = mutations.where(F.col("kind").isin("put", "delete_column", "delete_latest")
                            & ~((F.col("kind") == "put") & F.col("version").isNull()))
-    last_clear = (muts.where(F.col("kind") == "delete_column")
-                  .groupBy(*CELL).agg(F.max("mutation_id").alias("_cleared_at")))
+    cleared = (muts.where(F.col("kind") == "delete_column")
+               .groupBy(*CELL).agg(F.max("mutation_id").alias("_cleared_at")))
     live = (muts.where(F.col("kind") != "delete_column")
-            .join(last_clear, CELL, "left")
+            .join(cleared, CELL, "left")
             .where(F.col("_cleared_at").isNull() | (F.col("mutation_id") > F.col("_cleared_at")))
             .drop("_cleared_at"))
-    base = cells.select(*CELL_COLUMNS).join(last_clear.select(*CELL), CELL, "left_anti")
-
     pops = (live.where(F.col("kind") == "delete_latest")
             .groupBy(*CELL).agg(F.count(F.lit(1)).alias("_k")))
-    # Cells without latest-version deletes: last put per version wins over the base.
-    simple_puts = live.where(F.col("kind") == "put").join(pops.select(*CELL), CELL, "left_anti")
-    simple = put_cells(base.join(pops.select(*CELL), CELL, "left_anti"), simple_puts)
+    # One row per mutated cell: when it was last cleared, and how many newest versions it pops.
+    # Both tables are the size of the mutation log; they are checkpointed once so the branches
+    # below read them instead of re-deriving them from the log.
+    checkpoint_root(mutations.sparkSession)
+    flags = cleared.join(pops, CELL, "full").checkpoint()
+    events = live.join(pops, CELL, "left").checkpoint()
+    tagged = (cells.select(*CELL_COLUMNS).join(flags, CELL, "left")
+              .where(F.col("_cleared_at").isNull()).drop("_cleared_at"))
+
+    # Cells without latest-version deletes: the last put per version wins over the base.
+    simple = put_cells(tagged.where(F.col("_k").isNull()).drop("_k"),
+                       events.where((F.col("kind") == "put") & F.col("_k").isNull()))
 
     # Cells with latest-version deletes: replay their events over their k newest base versions.
-    hot_base = base.join(pops.select(*CELL), CELL, "left_semi")
-    reachable = newest_versions_to_remove(hot_base, pops, salt_buckets=salt_buckets)
-    initial = (hot_base.join(reachable, VERSION_KEY, "left_semi")
-               .select(*CELL, F.lit("initial").alias("kind"), "version", "value",
-                       F.lit(-1).cast("bigint").alias("_order")))
-    events = (live.join(pops.select(*CELL), CELL, "left_semi")
-              .select(*CELL, "kind", "version", "value", F.col("mutation_id").alias("_order")))
-    replayed = (initial.unionByName(events)
+    hot_base = tagged.where(F.col("_k").isNotNull())
+    reachable = top_versions(hot_base, "_k", salt_buckets)
+    initial = reachable.select(*CELL, F.lit("initial").alias("kind"), "version", "value",
+                               F.lit(-1).cast("bigint").alias("_order"))
+    replayed = (initial.unionByName(
+                    events.where(F.col("_k").isNotNull())
+                    .select(*CELL, "kind", "version", "value", F.col("mutation_id").alias("_order")))
                 .repartition(*CELL).sortWithinPartitions(*CELL, "_order")
                 .mapInPandas(_replay_sorted, CELL_SCHEMA))
-    untouched = (hot_base.join(reachable, VERSION_KEY, "left_anti")
-                 .join(replayed.select(*VERSION_KEY), VERSION_KEY, "left_anti"))
+    settled = reachable.select(*VERSION_KEY).unionByName(replayed.select(*VERSION_KEY))
+    untouched = hot_base.drop("_k").join(settled, VERSION_KEY, "left_anti")
     return simple.unionByName(untouched).unionByName(replayed)
 
 

@@ -11,12 +11,14 @@ from tessera.sources.files import (
     write_parquet,
 )
 from tessera.sources.jdbc import count_table, derby_url, read_jdbc, write_jdbc
+from tessera.sources.snapshots import SnapshotStore
+from tessera.sources.sql import literal_rows, run_sql
 from tessera.sources.tables import HOTEL_COLUMNS, JOB_COLUMNS, SCHEMAS, load_table
 from tessera.sources.workspace import checkpoint_root, job_dir
 
 __all__ = [
-    "HOTEL_COLUMNS", "JOB_COLUMNS", "SCHEMAS", "checkpoint_root", "count_table", "derby_url",
-    "job_dir", "list_namespaces", "load_table", "parse_csv_column", "read_csv", "read_jdbc",
-    "read_lines", "save_table", "table_exists", "write_and_reload", "write_csv", "write_jdbc",
-    "write_lines", "write_parquet",
+    "HOTEL_COLUMNS", "JOB_COLUMNS", "SCHEMAS", "SnapshotStore", "checkpoint_root", "count_table",
+    "derby_url", "job_dir", "list_namespaces", "literal_rows", "load_table", "parse_csv_column",
+    "read_csv", "read_jdbc", "read_lines", "run_sql", "save_table", "table_exists",
+    "write_and_reload", "write_csv", "write_jdbc", "write_lines", "write_parquet",
 ]

@@ -188,3 +188,12 @@ def test_sql_functions(spark):
     means = {r["g"]: r["m"] for r in spark.sql(
         "SELECT g, sql_mean(v) AS m FROM sql_mean_input GROUP BY g").collect()}
     assert means == {"a": 2.0, "b": None}
+
+
+def test_run_sql_with_from_first_order(spark):
+    from tessera.sources import literal_rows, run_sql
+
+    rows = literal_rows(spark, 3, "id", "'x' AS tag")
+    out = run_sql(spark, "FROM (SELECT id, tag FROM numbered) s SELECT tag, sum(id) AS total GROUP BY tag",
+                  numbered=rows)
+    assert [tuple(r) for r in out.collect()] == [("x", 3)]
