@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import checkpoint_root
+
 
 def count_rows(df: DataFrame) -> DataFrame:
     """One row: ``count``, the number of rows."""
@@ -97,14 +99,19 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
 
     Rows are range-partitioned and sorted within partitions; each row's number is its position
     in its partition plus the number of rows in all earlier partitions. Only the per-partition
-    counts (one row per partition) are combined in one place. Ties get distinct numbers in an
-    unspecified order, so make ``order_by`` unique for deterministic results.
+    counts (one row per partition) are combined in one place; that small table is broadcast.
+    Ties get distinct numbers in an unspecified order, so make ``order_by`` unique for
+    deterministic results.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    # The partitioned rows are checkpointed so that the counts and the rows come from the very
+    # same partitions: range bounds are sampled, and a recomputation could draw other bounds.
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
