@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV dialect of the exports: ',' separated, '"' quoted with doubled quotes inside, no trimming,
-# an empty field read as NULL.
+# an empty field read as NULL; timestamps keep their microseconds and UTC offset.
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -14,6 +14,7 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -51,11 +52,9 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     ``single_file`` funnels the write through one task and is meant for small outputs only.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
-        .option("header", True).option("sep", sep)
-        .option("quote", '"').option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "mode"}
+    options["sep"] = sep
+    out.write.mode("overwrite").options(**options).option("header", True).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from tessera.plans import hotels, persons, postings, salary_model
 from tessera.sources import read_csv
-from tessera.sources.files import all_text_schema
 from tessera.sources.tables import JOB_COLUMNS, load_table
 
 
@@ -35,8 +34,12 @@ def test_clean_job_posts_writes_required_rows(spark, odd_dir, scratch):
     report = {r["rule"]: r for r in postings.clean_job_posts(spark, odd_dir, out_dir=scratch).collect()}
     for r in report.values():
         assert r["rows_out"] + r["removed"] == r["rows_in"]
-    written = read_csv(spark, scratch, schema=all_text_schema(JOB_COLUMNS))
+    schema = ", ".join(f"{c} {t}" for c, t in zip(JOB_COLUMNS, ["bigint"] + ["string"] * 10 + ["timestamp"]))
+    written = read_csv(spark, scratch, schema=schema)
     assert written.count() == report["required"]["rows_out"]
+    kept = load_table(spark, odd_dir, "job_posts").where(postings.required_keep())
+    blank = {c: F.when(F.col(c) != "", F.col(c)) for c in JOB_COLUMNS[1:-1]}
+    assert sorted(rows_of(written), key=str) == sorted(rows_of(kept.withColumns(blank)), key=str)
     assert glob.glob(f"{scratch}/*.csv")
 
 
