@@ -2,6 +2,7 @@
 
 from tessera.functions.json import (
     is_json_object,
+    json_record,
     json_field,
     json_string_array,
     parse_document,
@@ -13,9 +14,11 @@ from tessera.functions.names import normalize_name, normalize_name_col, quote_id
 from tessera.functions.numbers import (
     decimal_number,
     digit_runs,
+    extract_numbers,
     parse_rate,
     percent_number,
     range_midpoint,
+    to_number,
     truncate_decimals,
     whole_number,
 )
@@ -25,17 +28,19 @@ from tessera.functions.text import (
     count_tokens,
     csv_field_count,
     join_fields,
+    replace_when,
     split_fields,
     strip_cr,
     trim_ws,
 )
-from tessera.functions.xml import last_wins, property_entries, property_map
+from tessera.functions.xml import last_wins, property_entries, property_map, xml_properties
 
 __all__ = [
     "blank_to_null", "city_of", "count_tokens", "csv_field_count", "decimal_number",
-    "digit_runs", "is_json_object", "join_fields", "json_field", "json_string_array",
-    "last_wins", "normalize_name", "normalize_name_col", "parse_document", "parse_rate",
+    "digit_runs", "extract_numbers", "is_json_object", "join_fields", "json_field",
+    "json_record", "json_string_array", "last_wins", "normalize_name", "normalize_name_col", "parse_document", "parse_rate",
     "percent_number", "property_entries", "property_map", "quote_identifier", "range_midpoint",
-    "split_fields", "strip_cr", "trim_ws", "truncate_decimals", "variant_lenient_int",
-    "variant_string_array", "variant_text", "whole_number",
+    "replace_when", "split_fields", "strip_cr", "to_number", "trim_ws", "truncate_decimals",
+    "variant_lenient_int", "variant_string_array", "variant_text", "whole_number",
+    "xml_properties",
 ]

@@ -82,3 +82,14 @@ def truncate_decimals(c, digits: int, exact: bool = False) -> Column:
     d = as_col(c) if exact else as_col(c).try_cast("decimal(38,9)")
     cut = F.when(d >= 0, F.floor(d, F.lit(digits))).otherwise(F.ceil(d, F.lit(digits)))
     return cut.cast("double")
+
+
+def extract_numbers(c) -> Column:
+    """Every run of ASCII digits as an integer, in order (the same as :func:`digit_runs`)."""
+    return digit_runs(c)
+
+
+def to_number(c, type_: str = "double") -> Column:
+    """Text to a number of ``type_`` (``int``, ``bigint``, ``double``, ``decimal(p,s)``); text
+    that is not such a number gives NULL instead of failing."""
+    return as_col(c).try_cast(type_)

@@ -69,3 +69,9 @@ def city_of(location, keep_empty_city: bool = False) -> Column:
     if keep_empty_city:
         return F.when(t != "", city)
     return F.when(city != "", city)
+
+
+def replace_when(c, condition: Column, value) -> Column:
+    """``value`` where ``condition`` holds, else the column unchanged (NULL can be assigned)."""
+    v = value if isinstance(value, Column) else F.lit(value)
+    return F.when(condition, v).otherwise(as_col(c))

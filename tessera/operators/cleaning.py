@@ -115,3 +115,45 @@ def removal_report(df: DataFrame, rules: Sequence[tuple[str, Column]],
     return (counts.select(F.inline(F.array(*rows)))
             .withColumn("removed", F.col("rows_in") - F.col("rows_out"))
             .orderBy("pos").drop("pos"))
+
+
+def project(df: DataFrame, *cols) -> DataFrame:
+    """Selects, aliases and derives columns: Column objects, column names, or SQL expressions
+    (``"if(`学历要求` is null, '学历不限', `学历要求`) AS education"``)."""
+    exprs = []
+    for c in cols:
+        if isinstance(c, str) and c not in df.columns:
+            exprs.append(F.expr(c))
+        else:
+            exprs.append(c)
+    return df.select(*exprs)
+
+
+def drop_sparse_lines(df: DataFrame, col: str = "line", max_missing: int = 3,
+                      tokens: Sequence[str] = ("",)) -> DataFrame:
+    """Line-mode sparse rule: keeps lines with at most ``max_missing`` fields equal to a marker
+    token, fields counted by a plain comma split (quotes ignored, trailing empty fields dropped),
+    and replaces the line by its remaining fields rejoined."""
+    from tessera.functions.text import count_tokens, join_fields, split_fields
+
+    fields = split_fields(col)
+    return (df.where(count_tokens(fields, tokens) <= max_missing)
+            .withColumn(col, join_fields(fields)))
+
+
+def missing_profile(df: DataFrame, columns: Sequence[str], kinds: Mapping[str, object]) -> DataFrame:
+    """Per column, how many rows are missing in each of several ways, counted in one pass.
+
+    ``kinds`` maps an output name to a function of a column returning a boolean Column (for
+    example ``{"nulls": lambda c: c.isNull()}``). The one-row aggregate is then unpivoted into
+    one row per column: ``(column, <kind>..., rows)``, in column order.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(columns):
+        for k, test in kinds.items():
+            aggs.append(F.count_if(test(F.col(c))).alias(f"_{i}_{k}"))
+    counts = df.agg(*aggs)
+    rows = [F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column"),
+                     *[F.col(f"_{i}_{k}").alias(k) for k in kinds], F.col("_rows").alias("rows"))
+            for i, c in enumerate(columns)]
+    return counts.select(F.inline(F.array(*rows))).orderBy("_pos").drop("_pos")

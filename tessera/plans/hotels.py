@@ -19,7 +19,7 @@ from tessera.functions.numbers import (
     whole_number,
 )
 from tessera.operators.aggregates import number_rows, with_group_totals
-from tessera.operators.cleaning import is_missing, missing_count
+from tessera.operators.cleaning import is_missing, missing_count, missing_profile
 from tessera.sources.catalog import save_table
 from tessera.sources.files import write_csv
 from tessera.sources.tables import HOTEL_COLUMNS, load_table
@@ -307,3 +307,13 @@ def approx_room_quantiles_by_province(spark: SparkSession, data_dir: str) -> Dat
     q = F.percentile_approx("rooms", [0.5, 0.9], 10000)
     return (df.groupBy("province").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("province", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def hotel_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the 26 export columns: rows with SQL NULL, rows with the text 'NULL', rows
+    with blank text, and all rows — the profile behind the sparse-row cleaning rule."""
+    return missing_profile(hotel_stats(spark, data_dir), HOTEL_COLUMNS, {
+        "nulls": lambda c: c.isNull(),
+        "null_markers": lambda c: c == "NULL",
+        "blanks": lambda c: F.regexp_replace(c, r"\s", "") == "",
+    })

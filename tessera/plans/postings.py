@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import digit_runs, range_midpoint, truncate_decimals
 from tessera.functions.text import city_of, trim_ws
-from tessera.operators.cleaning import missing_count, removal_report
+from tessera.operators.cleaning import missing_count, missing_profile, removal_report
 from tessera.sources.files import write_and_reload, write_csv
 from tessera.sources.tables import JOB_COLUMNS, load_table
 from tessera.sources.workspace import job_dir
@@ -277,3 +277,14 @@ def education_experience_matrix(spark: SparkSession, data_dir: str) -> DataFrame
     names = [n for _, n in EXPERIENCE_LEVELS] + ["exp_other"]
     return per_post.groupBy("education").agg(
         *[F.count_if(F.col(n)).alias(n) for n in names], F.count(F.lit(1)).alias("total"))
+
+
+def posting_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the 12 posting columns: rows with NULL, rows with empty text, rows with
+    white-space-only text, and all rows — what the sparse and required-column checks act on."""
+    return missing_profile(postings(spark, data_dir), JOB_COLUMNS, {
+        "nulls": lambda c: c.isNull(),
+        "empties": lambda c: c.cast("string") == "",
+        "blanks": lambda c: (c.cast("string") != "")
+        & (F.regexp_replace(c.cast("string"), r"\s", "") == ""),
+    })

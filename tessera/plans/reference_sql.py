@@ -531,6 +531,20 @@ FROM (SELECT pid, email,
 """
 
 
+HOTEL_MISSING_BY_COLUMN = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"COUNT(*) FILTER (WHERE {c} = 'NULL') AS null_markers, "
+    rf"COUNT(*) FILTER (WHERE regexp_replace({c}, '\s', '', 'g') = '') AS blanks, "
+    f"COUNT(*) AS rows FROM hotel_stats" for c in HOTEL_COLUMNS)
+
+POSTING_MISSING_BY_COLUMN = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"COUNT(*) FILTER (WHERE CAST({c} AS VARCHAR) = '') AS empties, "
+    f"COUNT(*) FILTER (WHERE CAST({c} AS VARCHAR) <> '' AND "
+    rf"regexp_replace(CAST({c} AS VARCHAR), '\s', '', 'g') = '') AS blanks, "
+    f"COUNT(*) AS rows FROM job_posts" for c in JOB_COLUMNS)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that plain SQL states fully."""
     return {
@@ -582,4 +596,6 @@ def reference_sql() -> dict[str, str]:
         "person_change_audit": PERSON_CHANGE_AUDIT,
         "persons_to_cells": PERSONS_TO_CELLS,
         "normalize_persons": NORMALIZE_PERSONS,
+        "hotel_missing_by_column": HOTEL_MISSING_BY_COLUMN,
+        "posting_missing_by_column": POSTING_MISSING_BY_COLUMN,
     }

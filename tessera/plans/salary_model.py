@@ -2,7 +2,8 @@
 
 The model is a Spark ML pipeline — string indexing and one-hot encoding of education,
 experience, city, company size, industry and trimmed title (NULL is a category of its own),
-then a linear regression — trained on the latest crawl of labelled postings. Training and
+then a ridge linear regression — trained on the latest crawl of labelled postings. With up to
+4096 one-hot features Spark solves the normal equations in a single distributed pass. Training and
 scoring run as distributed Spark jobs; the fitted pipeline is saved so later runs can score
 new postings with :func:`score_postings`.
 """
@@ -49,7 +50,7 @@ def build_pipeline(reg_param: float = 0.01) -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                         elasticNetParam=0.0, maxIter=50),
+                         elasticNetParam=0.0, solver="auto"),
     ])
 
 

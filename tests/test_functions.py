@@ -197,3 +197,23 @@ def test_run_sql_with_from_first_order(spark):
     out = run_sql(spark, "FROM (SELECT id, tag FROM numbered) s SELECT tag, sum(id) AS total GROUP BY tag",
                   numbered=rows)
     assert [tuple(r) for r in out.collect()] == [("x", 3)]
+
+
+def test_small_helpers(spark):
+    from tessera.functions import extract_numbers, json_record, replace_when, to_number, xml_properties
+    from tessera.operators import drop_sparse_lines, project
+
+    df = spark.createDataFrame([("12.7", "a,b,,,,", None)], "n string, line string, e string")
+    row = df.select(to_number("n").alias("d"), to_number("n", "int").alias("i"),
+                    extract_numbers("n").alias("x"),
+                    replace_when("e", F.col("e").isNull(), "学历不限").alias("e")).first()
+    assert (row["d"], row["i"], row["x"], row["e"]) == (12.7, None, [12, 7], "学历不限")
+    assert [r["line"] for r in drop_sparse_lines(df).collect()] == ["a,b"]
+    assert project(df, "n", "upper(line) AS u").columns == ["n", "u"]
+    # made-up profile for the test
+    rec = spark.createDataFrame([('{"username":"u","attribute":{"age":"21"}}',)], "b string").select(
+        json_record("b", {"name": "$.username", "age": "$.attribute.age:int",
+                          "weight": "$.attribute.weight:int"}).alias("r")).first()["r"]
+    assert (rec["name"], rec["age"], rec["weight"]) == ("u", 21, 0)
+    xml = "<c><property><name>k</name><value>v</value></property></c>"
+    assert spark.createDataFrame([(xml,)], "x string").select(xml_properties("x")).first()[0] == {"k": "v"}
