@@ -84,8 +84,12 @@ def delete_rows(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def delete_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Removes rows whose key appears in ``keys``."""
-    return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    """Removes rows whose key appears in ``keys``.
+
+    The keys are deduplicated first (a partial aggregation), so a key deleted many times does
+    not become a skewed side of the join.
+    """
+    return df.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 
 def merge_change_log(table: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
