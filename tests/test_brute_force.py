@@ -132,6 +132,9 @@ def test_clean_hotel_export_and_report(spark, data_dir, scratch):
     assert sorted(report) == sorted([
         ("sparse", len(rows), len(step1), len(rows) - len(step1)),
         ("required", len(step1), len(step3), len(step1) - len(step3))])
+    written = spark.read.json(f"{scratch}/report").first()
+    assert (written["rows"], written["removed_sparse"], written["removed_required"]) == (
+        len(rows), len(rows) - len(step1), len(step1) - len(step3))
 
 
 def test_hotel_report_chain_reads_back_what_it_cleaned(spark, small_dir, scratch):
@@ -330,3 +333,18 @@ def test_approx_salary_quantiles_rank_error(spark, data_dir):
             assert q in values
             lo, hi = values.index(q), n - values[::-1].index(q)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_drop_sparse_hotel_lines_reports_removed(spark, data_dir, scratch):
+    lines = table(spark, data_dir, "hotel_lines")
+    kept = []
+    for r in lines:
+        line = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        fields = line.rstrip(",").split(",") if line.rstrip(",") else []
+        if sum(f in ("", "NULL") for f in fields) <= 3:
+            kept.append((r["file_name"], r["line_no"], ",".join(fields)))
+    got = sorted(rows_of(hotel_export.drop_sparse_hotel_lines(spark, data_dir, out_dir=scratch)))
+    assert got == sorted(kept)
+    report = spark.read.json(f"{scratch}/report").first()
+    assert (report["lines"], report["removed"]) == (len(lines), len(lines) - len(kept))
+    assert spark.read.text(f"{scratch}/lines").count() == len(kept)
