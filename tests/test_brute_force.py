@@ -148,7 +148,7 @@ def test_hotel_report_chain_reads_back_what_it_cleaned(spark, small_dir, scratch
     assert got == want
 
 
-CONTRACT_NAMES = [
+ENGLISH_COLUMN_NAMES = [
     "seq", "hotel", "country", "province", "city", "business_district", "star_rating",
     "business_department", "number_of_rooms", "number_of_photos", "score", "number_of_reviews",
     "city_average_stayed_room_nights", "total_orders_of_hotel", "total_room_nights_of_hotel",
@@ -163,7 +163,7 @@ CONTRACT_NAMES = [
 def test_load_hotels_to_database_round_trip(spark, small_dir, scratch):
     url = f"jdbc:derby:{scratch}/db;create=true"
     loaded = hotel_export.load_hotels_to_database(spark, small_dir, url=url, read_partitions=4)
-    assert loaded.columns == CONTRACT_NAMES
+    assert loaded.columns == ENGLISH_COLUMN_NAMES
     want = sorted((tuple(r[2:]) for r in parsed_lines(spark, small_dir)), key=str)
     assert sorted(rows_of(loaded), key=str) == want
 
