@@ -88,14 +88,18 @@ def filter_rows_by_cell(cells: DataFrame, family: str, qualifier: str, value: st
 
     Rows without that cell pass when ``keep_missing`` (a single-column value filter's default).
     Returns the newest version of every cell of the kept rows.
+
+    The verdict is a window over the newest cells of each row key — a handful of rows per key
+    even for a hot row key, since the newest-version aggregation has already combined it — so
+    no join on the raw table is needed.
     """
     latest = latest_cells(cells)
-    target = latest.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    if keep_missing:
-        failing = target.where(~F.col("value").eqNullSafe(F.lit(value))).select("row_key")
-        return latest.join(failing, "row_key", "left_anti")
-    passing = target.where(F.col("value") == F.lit(value)).select("row_key")
-    return latest.join(passing, "row_key", "left_semi")
+    is_target = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    row = Window.partitionBy("row_key")
+    has_cell = F.max(is_target).over(row)
+    passes = F.max(is_target & (F.col("value") == F.lit(value))).over(row)
+    keep = passes | (~has_cell if keep_missing else F.lit(False))
+    return latest.withColumn("_keep", keep).where(F.col("_keep")).drop("_keep")
 
 
 def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:

@@ -127,12 +127,15 @@ def merge_change_log(table: DataFrame, changes: DataFrame, key: str, columns: Se
                             F.lit(_BEFORE_ALL).cast("bigint").alias("_cc"))
     created = existing.unionByName(inserted)
 
-    # Updates and deletes count only after their key was created; only inserted keys have a
-    # creation point inside the log, so that small side is the only one joined in.
-    events = (log.where(F.col(op_col).isin("update", "delete") & F.col(key).isNotNull())
-              .join(inserted.select(key, "_cb", "_cc"), key, "left")
-              .where(F.col("_cb").isNull()
-                     | _after(F.col(batch), F.col(change), F.col("_cb"), F.col("_cc"))))
+    # Updates and deletes count only after their key was created. Keys up to ``start_key``
+    # existed before the log, so their changes all count and need no join (frequently changed
+    # keys are among them); only changes of inserted keys are joined to their creation point.
+    changed = log.where(F.col(op_col).isin("update", "delete") & F.col(key).isNotNull())
+    of_new_keys = (changed.where(F.col(key) > start_key)
+                   .join(inserted.select(key, "_cb", "_cc"), key, "inner")
+                   .where(_after(F.col(batch), F.col(change), F.col("_cb"), F.col("_cc")))
+                   .drop("_cb", "_cc"))
+    events = changed.where(F.col(key) <= start_key).unionByName(of_new_keys)
     order = _order(batch, change)
     per_key = events.groupBy(key).agg(
         F.max(F.col(op_col) == "delete").alias("_deleted"),
