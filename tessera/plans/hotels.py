@@ -317,3 +317,12 @@ def hotel_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
         "null_markers": lambda c: c == "NULL",
         "blanks": lambda c: F.regexp_replace(c, r"\s", "") == "",
     })
+
+
+def hotel_rooms_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned hotel rows with a room count, per business department and star level: rows,
+    distinct hotel names and total rooms (whole numbers only; NULL when none)."""
+    rows = clean_hotels(hotel_stats(spark, data_dir)).where(~is_missing("rooms", MISSING))
+    return rows.groupBy("department", "star").agg(
+        F.count(F.lit(1)).alias("hotel_rows"), F.count_distinct("hotel").alias("hotels"),
+        F.sum(whole_number("rooms")).alias("rooms"))

@@ -288,3 +288,17 @@ def posting_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
         "blanks": lambda c: (c.cast("string") != "")
         & (F.regexp_replace(c.cast("string"), r"\s", "") == ""),
     })
+
+
+def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and salary midpoints per required experience level (trimmed; NULL and other
+    text grouped as 'exp_other'): rows, rows with a midpoint, mean midpoint, and the mean cut
+    toward zero to two decimals, the experience counterpart of the education report."""
+    exp = trim_ws("experience")
+    level = F.lit("exp_other")
+    for text, name in reversed(EXPERIENCE_LEVELS):
+        level = F.when(exp == text, F.lit(name)).otherwise(level)
+    df = postings(spark, data_dir).select(level.alias("level"), range_midpoint("salary").alias("mid"))
+    return df.groupBy("level").agg(
+        F.count(F.lit(1)).alias("postings"), F.count("mid").alias("with_salary"),
+        truncate_decimals(F.avg("mid"), 2).alias("avg_salary"))

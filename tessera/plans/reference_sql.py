@@ -545,6 +545,20 @@ POSTING_MISSING_BY_COLUMN = " UNION ALL ".join(
     f"COUNT(*) AS rows FROM job_posts" for c in JOB_COLUMNS)
 
 
+SALARY_BY_EXPERIENCE = f"""
+SELECT level, COUNT(*) AS postings, COUNT(mid) AS with_salary,
+       CAST(trunc(CAST(AVG(mid) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_salary
+FROM (SELECT {_LEVEL_CASE} AS level, {_midpoint('salary')} AS mid FROM job_posts)
+GROUP BY level
+"""
+
+HOTEL_ROOMS_BY_DEPARTMENT = f"""
+SELECT department, star, COUNT(*) AS hotel_rows, COUNT(DISTINCT hotel) AS hotels,
+       CAST(SUM({_whole('rooms')}) AS BIGINT) AS rooms
+FROM {_CLEAN_HOTELS} WHERE {_ROOMS_PRESENT} GROUP BY department, star
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that plain SQL states fully."""
     return {
@@ -598,4 +612,6 @@ def reference_sql() -> dict[str, str]:
         "normalize_persons": NORMALIZE_PERSONS,
         "hotel_missing_by_column": HOTEL_MISSING_BY_COLUMN,
         "posting_missing_by_column": POSTING_MISSING_BY_COLUMN,
+        "salary_by_experience": SALARY_BY_EXPERIENCE,
+        "hotel_rooms_by_department": HOTEL_ROOMS_BY_DEPARTMENT,
     }
