@@ -54,3 +54,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores (a small table in
+    one file) over all cores, for the CPU-heavy parsing that follows. A scan of a large table
+    already has more partitions than cores and is returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
