@@ -2,7 +2,7 @@
 
 Both jobs read postings as a file stream with the declared schema and keep their progress in a
 checkpoint folder, so a stopped job restarts where it left off: the parquet file sink commits
-each micro-batch's files exactly once, and the windowed counts live in Spark's state store.
+each micro-batch's files exactly once, and windowed counts are kept as per-batch partial counts.
 ``trigger(availableNow=True)`` processes everything that has arrived and stops; a long-running
 deployment passes a processing-time trigger instead.
 """
@@ -67,31 +67,31 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Counts postings per city and UTC hour of crawl time from a stream, late rows included.
 
-    The streaming aggregation keeps one state entry per ``(city, hour, post_id)`` with its row
-    count; there is no watermark, because rows days late must still be counted. Each
-    micro-batch's updated entries are written under ``out_dir/updates/batch=<id>`` (a replayed
-    batch overwrites its own folder), and the result takes each entry's latest count and sums
-    them per window.
+    Each micro-batch is reduced to ``(city, hour, post_id, rows)`` and written under
+    ``out_dir/counts/batch=<id>``; a replayed batch overwrites its own folder, so nothing is
+    counted twice. The result sums those partial counts per window, so a late row simply adds
+    to the window it falls into: no watermark and no state store is needed, and the kept
+    state is the partial-count files rather than executor memory.
     """
     stream = read_stream(spark, source, SCHEMAS["job_posts"], max_files_per_trigger)
     keyed = (stream.select(city_of("location").alias("city"),
                            F.window("crawled_at", "1 hour").alias("w"), "post_id")
              .where(F.col("city").isNotNull()))
-    counts = keyed.groupBy("city", "w", "post_id").agg(F.count(F.lit(1)).alias("rows"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("city", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "post_id", "rows")
-         .write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}"))
+        (batch.groupBy("city", F.col("w.start").alias("window_start"),
+                       F.col("w.end").alias("window_end"), "post_id")
+         .agg(F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (keyed.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("city", "window_start", "window_end", "post_id").agg(
-        F.max_by("rows", "batch").alias("rows"))
-    return latest.groupBy("city", "window_start", "window_end").agg(
+    partial = spark.read.parquet(f"{out_dir}/counts")
+    per_post = partial.groupBy("city", "window_start", "window_end", "post_id").agg(
+        F.sum("rows").alias("rows"))
+    return per_post.groupBy("city", "window_start", "window_end").agg(
         F.sum("rows").alias("postings"), F.count(F.lit(1)).alias("distinct_posts"))
 
 
