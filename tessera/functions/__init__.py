@@ -23,7 +23,6 @@ from tessera.functions.numbers import (
     whole_number,
 )
 from tessera.functions.text import (
-    blank_to_null,
     city_of,
     count_tokens,
     csv_field_count,
@@ -36,11 +35,11 @@ from tessera.functions.text import (
 from tessera.functions.xml import last_wins, property_entries, property_map, xml_properties
 
 __all__ = [
-    "blank_to_null", "city_of", "count_tokens", "csv_field_count", "decimal_number",
-    "digit_runs", "extract_numbers", "is_json_object", "join_fields", "json_field",
-    "json_record", "json_string_array", "last_wins", "normalize_name", "normalize_name_col", "parse_document", "parse_rate",
-    "percent_number", "property_entries", "property_map", "quote_identifier", "range_midpoint",
-    "replace_when", "split_fields", "strip_cr", "to_number", "trim_ws", "truncate_decimals",
-    "variant_lenient_int", "variant_string_array", "variant_text", "whole_number",
-    "xml_properties",
+    "city_of", "count_tokens", "csv_field_count", "decimal_number", "digit_runs",
+    "extract_numbers", "is_json_object", "join_fields", "json_field", "json_record",
+    "json_string_array", "last_wins", "normalize_name", "normalize_name_col", "parse_document",
+    "parse_rate", "percent_number", "property_entries", "property_map", "quote_identifier",
+    "range_midpoint", "replace_when", "split_fields", "strip_cr", "to_number", "trim_ws",
+    "truncate_decimals", "variant_lenient_int", "variant_string_array", "variant_text",
+    "whole_number", "xml_properties",
 ]

@@ -16,12 +16,6 @@ def trim_ws(c) -> Column:
     return F.regexp_replace(as_col(c), _WS_EDGES, "")
 
 
-def blank_to_null(c) -> Column:
-    """NULL when the text is NULL or empty after trimming, else the trimmed text."""
-    t = trim_ws(c)
-    return F.when(t != "", t)
-
-
 def strip_cr(c) -> Column:
     """Removes one trailing carriage return, as left by files written with CRLF line ends."""
     return F.regexp_replace(as_col(c), "\r$", "")
