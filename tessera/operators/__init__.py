@@ -43,6 +43,7 @@ from tessera.operators.cleaning import (
     is_missing,
     keep_present,
     missing_count,
+    missing_profile,
     nullify_tokens,
     project,
     removal_report,
@@ -55,7 +56,7 @@ __all__ = [
     "drop_sparse_rows", "fill_constant", "filter_rows_by_cell", "first_per_group", "get_cells",
     "global_mean", "group_count", "group_mean", "group_sum", "impute_mean", "insert_rows",
     "is_missing", "keep_present", "latest_cells", "merge_change_log", "missing_count",
-    "nullify_tokens", "number_rows", "partition_count", "partition_distinct_count",
+    "missing_profile", "nullify_tokens", "number_rows", "partition_count", "partition_distinct_count",
     "partition_sum", "project", "put_cells", "removal_report", "rename_columns", "scan_cells",
     "sort_rows", "top_k", "update_rows", "with_group_totals",
 ]

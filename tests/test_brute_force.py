@@ -348,3 +348,43 @@ def test_drop_sparse_hotel_lines_reports_removed(spark, data_dir, scratch):
     report = spark.read.json(f"{scratch}/report").first()
     assert (report["lines"], report["removed"]) == (len(lines), len(lines) - len(kept))
     assert spark.read.text(f"{scratch}/lines").count() == len(kept)
+
+
+def test_approx_distinct_companies_within_bounds(spark, data_dir):
+    exact = defaultdict(set)
+    rows = Counter()
+    for r in table(spark, data_dir, "job_posts"):
+        loc = (r["location"] or "").strip()
+        city = loc.split("-", 1)[0] if loc else ""
+        if city:
+            exact[city].add(r["company"])
+            rows[city] += 1
+    got = {r["city"]: (r["postings"], r["companies"])
+           for r in postings.approx_distinct_companies_per_city(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for city, companies in exact.items():
+        n = len(companies - {None})
+        assert got[city][0] == rows[city]
+        assert int(n * 0.9) <= got[city][1] <= -int(-n * 1.1 // 1)
+
+
+def test_approx_room_quantiles_rank_error(spark, data_dir):
+    rooms = defaultdict(list)
+    seen = set()
+    for r in table(spark, data_dir, "hotel_stats"):
+        if r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        text = (r["rooms"] or "").strip()
+        if text.lstrip("+-").isdigit() and text.isascii() and int(text) >= 0:
+            rooms[r["province"]].append(int(text))
+    got = {r["province"]: r for r in hotels.approx_room_quantiles_by_province(spark, data_dir).collect()}
+    assert set(got) == set(rooms)
+    for province, values in rooms.items():
+        values.sort()
+        r, n = got[province], len(values)
+        assert r["n"] == n and r["p50"] <= r["p90"]
+        for p, q in ((0.5, r["p50"]), (0.9, r["p90"])):
+            assert q in values
+            lo, hi = values.index(q), n - values[::-1].index(q)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
