@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.hotel_export import parse_export_lines
-from tessera.sources.tables import SCHEMAS
 from tessera.streaming.postings import run_available
 
 FILE_SCHEMA = "value STRING"
@@ -54,4 +53,4 @@ def load_hotel_files(spark: SparkSession, landing: str, out_dir: str,
     return spark.read.parquet(f"{out_dir}/table")
 
 
-__all__ = ["FILE_SCHEMA", "SCHEMAS", "file_lines", "load_hotel_files"]
+__all__ = ["FILE_SCHEMA", "file_lines", "load_hotel_files"]
