@@ -68,7 +68,7 @@ def decimal_number(c, type_: str = "double") -> Column:
 def percent_number(c, type_: str = "double") -> Column:
     """A rate written as a percentage: all white space and one trailing '%' removed, then a
     decimal number. ``'0%'`` gives 0, ``'.5%'`` 0.5, ``'7.9 %'`` 7.9; other text gives NULL."""
-    t = F.regexp_replace(F.regexp_replace(as_col(c), r"\s", ""), "%$", "")
+    t = F.regexp_replace(F.regexp_replace(as_col(c), r"(?U)\s", ""), "%$", "")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions._col import as_col
 
-# ASCII white space, the set Java's regex class \s matches.
-_WS_EDGES = r"^\s+|\s+$"
+# White space at either end, Unicode white space included (ideographic space, NBSP).
+_WS_EDGES = r"(?U)^\s+|\s+$"
 
 
 def trim_ws(c) -> Column:

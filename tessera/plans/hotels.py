@@ -315,7 +315,7 @@ def hotel_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_profile(hotel_stats(spark, data_dir), HOTEL_COLUMNS, {
         "nulls": lambda c: c.isNull(),
         "null_markers": lambda c: c == "NULL",
-        "blanks": lambda c: F.regexp_replace(c, r"\s", "") == "",
+        "blanks": lambda c: F.regexp_replace(c, r"(?U)\s", "") == "",
     })
 
 

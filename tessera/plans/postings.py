@@ -173,7 +173,7 @@ def benefit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Items are split at ',', '，' and white space; a row listing an item twice counts once.
     """
     df = postings(spark, data_dir).select("post_id", "benefits")
-    items = F.array_distinct(F.filter(F.split(F.col("benefits"), r"[,，\s]+"), lambda x: x != ""))
+    items = F.array_distinct(F.filter(F.split(F.col("benefits"), r"(?U)[,，\s]+"), lambda x: x != ""))
     exploded = df.select("post_id", F.explode(items).alias("benefit"))
     return exploded.groupBy("benefit").agg(
         F.count_distinct("post_id").alias("postings"), F.count(F.lit(1)).alias("rows"))
@@ -286,7 +286,7 @@ def posting_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
         "nulls": lambda c: c.isNull(),
         "empties": lambda c: c.cast("string") == "",
         "blanks": lambda c: (c.cast("string") != "")
-        & (F.regexp_replace(c.cast("string"), r"\s", "") == ""),
+        & (F.regexp_replace(c.cast("string"), r"(?U)\s", "") == ""),
     })
 
 
