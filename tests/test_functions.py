@@ -217,3 +217,20 @@ def test_small_helpers(spark):
     assert (rec["name"], rec["age"], rec["weight"]) == ("u", 21, 0)
     xml = "<c><property><name>k</name><value>v</value></property></c>"
     assert spark.createDataFrame([(xml,)], "x string").select(xml_properties("x")).first()[0] == {"k": "v"}
+
+
+def test_capacity_and_refusal_reports_on_hand_rows(spark):
+    from tessera.plans.hotels import capacity_report, refusal_report
+
+    rows = [("1", "H1", "P1", "C1", "100", "7.90%"), ("2", "H1", "P1", "C1", "50", "7.90%"),
+            ("3", "H2", "P1", "C1", "NULL", "8.10%"), ("4", "H3", "P1", "C2", "12", "0.10%"),
+            ("5", "H4", "P1", "C2", "13", "0.10%"), ("6", "H5", "P2", "C3", "30", "0%"),
+            ("7", "H6", "P3", "C4", None, "0.10%"), ("8", "H7", "P3", "C5", "5", "0.70%")]
+    df = spark.createDataFrame(rows, "seq string, hotel string, province string, city string, "
+                                     "rooms string, city_refusal_rate string")
+    assert [tuple(r) for r in capacity_report(df).collect()] == [
+        ("P1", "C1", 2, 150), ("P2", "C3", 1, 30), ("P1", "C2", 2, 25), ("P3", "C5", 1, 5)]
+    assert [tuple(r) for r in capacity_report(df, distinct_hotels=True).collect()][0] == ("P1", "C1", 1, 150)
+    assert [tuple(r) for r in refusal_report(df).collect()] == [("P2", None), ("P3", 0.8), ("P1", 16.1)]
+    assert [tuple(r) for r in refusal_report(df, first_rate_only=True).collect()] == [
+        ("P2", None), ("P3", 0.8), ("P1", 8.0)]
