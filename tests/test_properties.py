@@ -85,3 +85,43 @@ def test_numbering_is_consecutive(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "k int")
     got = [(r["k"], r["row_number"]) for r in number_rows(df, ["k"], num_partitions=3).collect()]
     assert sorted(got) == list(zip(sorted(values), range(1, len(values) + 1)))
+
+
+def replay(versions, log):
+    cells = {}
+    for k, q, v, val in versions:
+        cells.setdefault((k, q), {})[v] = val
+    for mid, kind, k, q, v, val in sorted(log):
+        key = (k, q)
+        if kind == "put" and v is not None:
+            cells.setdefault(key, {})[v] = val
+        elif kind == "delete_column":
+            cells.pop(key, None)
+        elif kind == "delete_latest" and cells.get(key):
+            del cells[key][max(cells[key])]
+    return sorted((k, q, v, val) for (k, q), vs in cells.items() for v, val in vs.items())
+
+
+versions_st = st.lists(st.tuples(keys, quals, st.integers(0, 8), st.sampled_from(["a", "b", ""])),
+                       max_size=25, unique_by=lambda t: t[:3])
+log_st = st.lists(st.tuples(st.sampled_from(["put", "put", "delete_latest", "delete_latest",
+                                             "delete_column"]),
+                            keys, quals, st.one_of(st.none(), st.integers(0, 10)),
+                            st.sampled_from(["x", "y", None])), max_size=25)
+
+
+@SETTINGS
+@given(versions=versions_st, log=log_st)
+def test_apply_mutations_matches_replay(spark, versions, log):
+    from tessera.operators import apply_mutations
+
+    entries = [(i + 1, kind, k, q, v if kind == "put" else None, val if kind == "put" else None)
+               for i, (kind, k, q, v, val) in enumerate(log)]
+    cells = spark.createDataFrame([(k, "info", q, v, val) for k, q, v, val in versions],
+                                  "row_key string, family string, qualifier string, version bigint, value string")
+    muts = spark.createDataFrame([(m, kind, k, "info", q, v, val) for m, kind, k, q, v, val in entries],
+                                 "mutation_id bigint, kind string, row_key string, family string, "
+                                 "qualifier string, version bigint, value string")
+    got = sorted((r["row_key"], r["qualifier"], r["version"], r["value"])
+                 for r in apply_mutations(cells, muts, salt_buckets=3).collect())
+    assert got == replay(versions, entries)
