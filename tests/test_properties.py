@@ -125,3 +125,49 @@ def test_apply_mutations_matches_replay(spark, versions, log):
     got = sorted((r["row_key"], r["qualifier"], r["version"], r["value"])
                  for r in apply_mutations(cells, muts, salt_buckets=3).collect())
     assert got == replay(versions, entries)
+
+
+def replay_changes(people, log):
+    rows = {pid: dict(pname=n, sex=s, email=None) for pid, n, s in people}
+    next_key = max(rows, default=0)
+    seen = set()
+    for change_id, batch_no, op, pid, cols, name, sex in sorted(log, key=lambda c: (c[1], c[0])):
+        if change_id in seen:
+            continue
+        seen.add(change_id)
+        if op == "insert":
+            next_key += 1
+            rows[next_key] = dict(pname=name, sex=sex, email=None)
+        elif op == "update" and pid in rows:
+            for c in cols:
+                rows[pid][c] = {"pname": name, "sex": sex}[c]
+        elif op == "delete":
+            rows.pop(pid, None)
+    return sorted((pid, r["pname"], r["sex"]) for pid, r in rows.items())
+
+
+change_st = st.tuples(st.sampled_from(["insert", "update", "update", "delete"]),
+                      st.integers(1, 7), st.sampled_from([[], ["pname"], ["sex"], ["pname", "sex"]]),
+                      st.sampled_from(["n1", "n2", None]), st.sampled_from(["F", "M", None]),
+                      st.integers(1, 4))
+
+
+@SETTINGS
+@given(n_people=st.integers(0, 4), changes=st.lists(change_st, max_size=20),
+       repeats=st.lists(st.integers(0, 19), max_size=3))
+def test_merge_change_log_matches_replay(spark, n_people, changes, repeats):
+    from tessera.operators import merge_change_log
+
+    people = [(i, f"p{i}", "F") for i in range(1, n_people + 1)]
+    log = [(i + 1, batch, op, None if op == "insert" else pid, cols, name, sex)
+           for i, (op, pid, cols, name, sex, batch) in enumerate(changes)]
+    log += [log[r] for r in repeats if r < len(log)]   # deliveries repeated
+    table = spark.createDataFrame([(p, n, s, None, None) for p, n, s in people],
+                                  "pid bigint, pname string, sex string, email string, created_at timestamp")
+    df = spark.createDataFrame(
+        [(c, b, op, pid, cols, n, s, None, None) for c, b, op, pid, cols, n, s in log],
+        "change_id bigint, batch_no int, op string, pid bigint, set_columns array<string>, "
+        "pname string, sex string, email string, changed_at timestamp")
+    got = sorted((r["pid"], r["pname"], r["sex"]) for r in merge_change_log(
+        table, df, "pid", ["pname", "sex", "email"], created_col="created_at").collect())
+    assert got == replay_changes(people, log)
