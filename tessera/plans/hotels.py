@@ -294,8 +294,9 @@ def publish_clean_hotels_table(spark: SparkSession, data_dir: str, namespace: st
     """Stores the cleaned export as the catalog table ``namespace.name`` (replacing an earlier
     version) and returns the table as read back from the catalog."""
     cleaned = clean_hotels(hotel_stats(spark, data_dir))
-    loc = location or job_dir(spark, "publish_clean_hotels_table", data_dir) + "/table"
-    qualified = save_table(spark, cleaned, namespace, name, location=loc)
+    root = job_dir(spark, "publish_clean_hotels_table", data_dir)
+    qualified = save_table(spark, cleaned, namespace, name, location=location or f"{root}/table",
+                           namespace_location=f"{root}/{namespace}.db")
     return spark.table(qualified)
 
 

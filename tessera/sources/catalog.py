@@ -8,14 +8,17 @@ from tessera.functions.names import quote_identifier
 
 
 def save_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
-               mode: str = "overwrite", location: str | None = None) -> str:
+               mode: str = "overwrite", location: str | None = None,
+               namespace_location: str | None = None) -> str:
     """Stores ``df`` as ``namespace.name``, creating the namespace if needed.
 
     ``overwrite`` replaces an earlier version, so running twice leaves one copy. With
-    ``location`` the table's files live there instead of in the warehouse. Returns the
-    qualified name after checking that the catalog lists the table in the namespace.
+    ``location`` the table's files live there instead of in the warehouse, and with
+    ``namespace_location`` a new namespace is created there. Returns the qualified name after
+    checking that the catalog lists the table in the namespace.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_identifier(namespace)}")
+    where = f" LOCATION '{namespace_location}'" if namespace_location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_identifier(namespace)}{where}")
     qualified = f"{quote_identifier(namespace)}.{quote_identifier(name)}"
     writer = df.write.mode(mode).format("parquet")
     if location is not None:
