@@ -189,12 +189,13 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int =
     * ``delete_column`` removes every version present at that moment.
     * ``delete_latest`` removes the newest version present at that moment, if any.
 
-    Only the mutations after a cell's last ``delete_column`` matter, and only a cell's
-    ``k`` newest starting versions can be reached by its ``k`` latest-version deletes. Cells
-    without such deletes are resolved with joins and ``max_by``; the others are replayed over
-    just their remaining mutations and ``k`` newest versions: the events are hash-partitioned by
-    cell, sorted, and streamed through one Python fold per partition (``mapInPandas``) that holds
-    a single cell at a time.
+    Only the mutations after a cell's last ``delete_column`` matter, only a cell's ``k`` newest
+    starting versions can be reached by its ``k`` latest-version deletes, and puts after its last
+    latest-version delete can no longer be removed. Cells without such deletes are resolved with
+    joins and ``max_by``; the others are replayed over just their ``k`` newest versions and the
+    mutations up to their last latest-version delete (hash-partitioned by cell, sorted, and
+    streamed through one Python fold per partition with ``mapInPandas``, holding one cell at a
+    time); their later puts are then applied like any other puts.
     """
     muts = mutations.where(F.col("kind").isin("put", "delete_column", "delete_latest")
                            & ~((F.col("kind") == "put") & F.col("version").isNull()))
@@ -205,15 +206,18 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int =
             .where(F.col("_cleared_at").isNull() | (F.col("mutation_id") > F.col("_cleared_at")))
             .drop("_cleared_at"))
     pops = (live.where(F.col("kind") == "delete_latest")
-            .groupBy(*CELL).agg(F.count(F.lit(1)).alias("_k")))
+            .groupBy(*CELL).agg(F.count(F.lit(1)).alias("_k"),
+                                F.max("mutation_id").alias("_last_pop")))
     # One row per mutated cell: when it was last cleared, and how many newest versions it pops.
     # Both tables are the size of the mutation log; they are checkpointed once so the branches
     # below read them instead of re-deriving them from the log.
     checkpoint_root(mutations.sparkSession)
-    flags = cleared.join(pops, CELL, "full").checkpoint()
+    flags = cleared.join(pops.drop("_last_pop"), CELL, "full").checkpoint()
     events = live.join(pops, CELL, "left").checkpoint()
     tagged = (cells.select(*CELL_COLUMNS).join(flags, CELL, "left")
               .where(F.col("_cleared_at").isNull()).drop("_cleared_at"))
+    hot_events = events.where(F.col("_k").isNotNull())
+    popped_until = F.col("mutation_id") <= F.col("_last_pop")
 
     # Cells without latest-version deletes: the last put per version wins over the base.
     simple = put_cells(tagged.where(F.col("_k").isNull()).drop("_k"),
@@ -225,13 +229,15 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, salt_buckets: int =
     initial = reachable.select(*CELL, F.lit("initial").alias("kind"), "version", "value",
                                F.lit(-1).cast("bigint").alias("_order"))
     replayed = (initial.unionByName(
-                    events.where(F.col("_k").isNotNull())
+                    hot_events.where(popped_until)
                     .select(*CELL, "kind", "version", "value", F.col("mutation_id").alias("_order")))
                 .repartition(*CELL).sortWithinPartitions(*CELL, "_order")
                 .mapInPandas(_replay_sorted, CELL_SCHEMA))
     settled = reachable.select(*VERSION_KEY).unionByName(replayed.select(*VERSION_KEY))
     untouched = hot_base.drop("_k").join(settled, VERSION_KEY, "left_anti")
-    return simple.unionByName(untouched).unionByName(replayed)
+    late_puts = hot_events.where(~popped_until & (F.col("kind") == "put"))
+    hot = put_cells(untouched.unionByName(replayed), late_puts)
+    return simple.unionByName(hot)
 
 
 def cells_wide(cells: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
