@@ -8,12 +8,12 @@ jobs that also write files put them under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import digit_runs, range_midpoint, truncate_decimals
 from tessera.functions.text import city_of, trim_ws
-from tessera.operators.cleaning import missing_count, missing_profile, removal_report
+from tessera.operators.cleaning import missing_count, missing_profile
 from tessera.sources.files import write_and_reload, write_csv
 from tessera.sources.tables import JOB_COLUMNS, load_table
 from tessera.sources.workspace import job_dir
@@ -71,17 +71,31 @@ def latest_crawl_by_salary(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------------
 
+REPORT_SCHEMA = "rule STRING, rows_in BIGINT, rows_out BIGINT, removed BIGINT"
+
+
 def clean_job_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Runs the two independent cleaning checks on the raw postings.
+    """Runs the two independent cleaning checks on the raw postings in one pass.
 
     Rule ``sparse`` keeps rows with at most 3 of the 12 columns NULL or empty; rule ``required``
     keeps rows with location, education and benefits present. The rows kept by ``required`` are
-    written as a header CSV folder (replaced); the result counts what each rule removes.
+    written as a header CSV folder under ``required`` (replaced); while they are written, the
+    rows each rule keeps are counted, and the removal report is stored under ``report`` and
+    returned from there.
     """
+    root = out_dir or job_dir(spark, "clean_job_posts", data_dir)
     df = postings(spark, data_dir)
-    out = out_dir or job_dir(spark, "clean_job_posts", data_dir) + "/required"
-    write_csv(df.where(required_keep()), out)
-    return removal_report(df, [("sparse", sparse_keep()), ("required", required_keep())])
+    observation = Observation("job_cleaning")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
+                          F.count_if(sparse_keep()).alias("sparse"),
+                          F.count_if(required_keep()).alias("required"))
+    write_csv(observed.where(required_keep()), f"{root}/required")
+    counts = observation.get
+    rows = [(rule, counts["rows"], counts[rule], counts["rows"] - counts[rule])
+            for rule in ("sparse", "required")]
+    (spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1)
+     .write.mode("overwrite").json(f"{root}/report"))
+    return spark.read.schema(REPORT_SCHEMA).json(f"{root}/report")
 
 
 def top_education(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -219,15 +233,17 @@ def failed_checks():
 def validate_job_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lists every cleaning check each raw posting row fails.
 
-    Failing rows are written whole to a quarantine folder and passing rows to the clean table;
-    the result has one row per failing input row.
+    One pass writes every row, whole, under ``rows`` split by outcome: failing rows (with the
+    names of the checks they fail) into the ``outcome=quarantine`` folder and passing rows into
+    the ``outcome=clean`` table. The result has one row per failing input row.
     """
-    df = postings(spark, data_dir).withColumn("failed", failed_checks())
     root = out_dir or job_dir(spark, "validate_job_posts", data_dir)
-    failing = df.where(F.size("failed") > 0)
-    failing.write.mode("overwrite").parquet(f"{root}/quarantine")
-    df.where(F.size("failed") == 0).drop("failed").write.mode("overwrite").parquet(f"{root}/clean")
-    return spark.read.parquet(f"{root}/quarantine").select("post_id", "crawled_at", "failed")
+    checked = postings(spark, data_dir).withColumn("failed", failed_checks())
+    outcome = F.when(F.size("failed") > 0, "quarantine").otherwise("clean")
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        f"{root}/rows")
+    quarantined = spark.read.parquet(f"{root}/rows").where(F.col("outcome") == "quarantine")
+    return quarantined.select("post_id", "crawled_at", "failed")
 
 
 def company_salary_ranking(spark: SparkSession, data_dir: str, k: int = 10,

@@ -35,12 +35,12 @@ def test_clean_job_posts_writes_required_rows(spark, odd_dir, scratch):
     for r in report.values():
         assert r["rows_out"] + r["removed"] == r["rows_in"]
     schema = ", ".join(f"{c} {t}" for c, t in zip(JOB_COLUMNS, ["bigint"] + ["string"] * 10 + ["timestamp"]))
-    written = read_csv(spark, scratch, schema=schema)
+    written = read_csv(spark, f"{scratch}/required", schema=schema)
     assert written.count() == report["required"]["rows_out"]
     kept = load_table(spark, odd_dir, "job_posts").where(postings.required_keep())
     blank = {c: F.when(F.col(c) != "", F.col(c)) for c in JOB_COLUMNS[1:-1]}
     assert sorted(rows_of(written), key=str) == sorted(rows_of(kept.withColumns(blank)), key=str)
-    assert glob.glob(f"{scratch}/*.csv")
+    assert glob.glob(f"{scratch}/required/*.csv")
 
 
 def test_salary_model_beats_the_mean_on_held_out_postings(spark, small_dir, scratch):
