@@ -48,3 +48,14 @@ def test_reports_stay_in_the_jvm(spark, small_dir):
                 cells.latest_cells, hotels.annotate_city_totals):
         plan = plan_of(job(spark, small_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "InPandas" not in plan
+
+
+def test_command_line_finds_jobs_by_name():
+    import pytest as _pytest
+
+    from tessera.__main__ import find_job
+
+    assert find_job("city_capacity") is hotels.city_capacity
+    assert find_job("stream_clean_job_posts").__module__ == "tessera.streaming.postings"
+    with _pytest.raises(SystemExit):
+        find_job("no_such_job")
