@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from tessera.plans import cells, documents, hotel_export, hotels, postings
 
 
@@ -51,11 +53,9 @@ def test_reports_stay_in_the_jvm(spark, small_dir):
 
 
 def test_command_line_finds_jobs_by_name():
-    import pytest as _pytest
-
     from tessera.__main__ import find_job
 
     assert find_job("city_capacity") is hotels.city_capacity
     assert find_job("stream_clean_job_posts").__module__ == "tessera.streaming.postings"
-    with _pytest.raises(SystemExit):
+    with pytest.raises(SystemExit):
         find_job("no_such_job")
