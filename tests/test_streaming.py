@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -17,13 +18,18 @@ from tessera.streaming.hotel_files import load_hotel_files
 from tessera.streaming.postings import clean_postings_stream, hourly_counts_stream
 
 
+@pytest.fixture(params=["small", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def land(df, folder, name):
     """Writes one more file set into a stream's source folder."""
     df.write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
-def test_clean_postings_stream_restarts_exactly_once(spark, small_dir, scratch):
-    posts = load_table(spark, small_dir, "job_posts")
+def test_clean_postings_stream_restarts_exactly_once(spark, data_dir, scratch):
+    posts = load_table(spark, data_dir, "job_posts")
     src, out = f"{scratch}/src", f"{scratch}/out"
     os.makedirs(src)
     land(posts.where("post_id % 3 = 0"), src, "a")
@@ -33,8 +39,8 @@ def test_clean_postings_stream_restarts_exactly_once(spark, small_dir, scratch):
     assert sorted(rows_of(got), key=str) == sorted(rows_of(posts.where(required_keep())), key=str)
 
 
-def test_hourly_counts_stream_counts_late_rows(spark, small_dir, scratch):
-    posts = load_table(spark, small_dir, "job_posts")
+def test_hourly_counts_stream_counts_late_rows(spark, data_dir, scratch):
+    posts = load_table(spark, data_dir, "job_posts")
     src, out = f"{scratch}/src", f"{scratch}/out"
     os.makedirs(src)
     # the later crawls arrive first, the earlier ones afterwards: late rows
@@ -51,9 +57,9 @@ def test_hourly_counts_stream_counts_late_rows(spark, small_dir, scratch):
     assert sorted(rows_of(got), key=str) == sorted(rows_of(want), key=str)
 
 
-def test_person_changes_stream_matches_batch_merge(spark, small_dir, scratch):
-    changes = load_table(spark, small_dir, "person_changes")
-    start = load_table(spark, small_dir, "persons")
+def test_person_changes_stream_matches_batch_merge(spark, data_dir, scratch):
+    changes = load_table(spark, data_dir, "person_changes")
+    start = load_table(spark, data_dir, "persons")
     src, out = f"{scratch}/src", f"{scratch}/out"
     land(changes.where("batch_no <= 15"), src, "a")
     person_changes_stream(spark, start, f"{src}/*", out, max_files_per_trigger=1)
@@ -64,16 +70,16 @@ def test_person_changes_stream_matches_batch_merge(spark, small_dir, scratch):
     assert sorted(rows_of(got)) == sorted(rows_of(want))
 
 
-def test_cell_mutations_stream_matches_batch(spark, small_dir, scratch):
-    muts = load_table(spark, small_dir, "cell_mutations")
-    start = load_table(spark, small_dir, "cell_versions")
+def test_cell_mutations_stream_matches_batch(spark, data_dir, scratch):
+    muts = load_table(spark, data_dir, "cell_mutations")
+    start = load_table(spark, data_dir, "cell_versions")
     src, out = f"{scratch}/src", f"{scratch}/out"
     cut = muts.approxQuantile("mutation_id", [0.5], 0.0)[0]
     land(muts.where(F.col("mutation_id") <= cut), src, "a")
     cell_mutations_stream(spark, start, f"{src}/*", out)
     land(muts.where(F.col("mutation_id") > cut), src, "b")
     got = cell_mutations_stream(spark, start, f"{src}/*", out)
-    want = cells.apply_cell_mutations(spark, small_dir, out_dir=f"{scratch}/batch")
+    want = cells.apply_cell_mutations(spark, data_dir, out_dir=f"{scratch}/batch")
     assert sorted(rows_of(got)) == sorted(rows_of(want))
 
 
