@@ -48,6 +48,7 @@ from tessera.operators.cleaning import (
     project,
     removal_report,
     rename_columns,
+    sparse_line_report,
 )
 
 __all__ = [
@@ -58,5 +59,5 @@ __all__ = [
     "is_missing", "keep_present", "latest_cells", "merge_change_log", "missing_count",
     "missing_profile", "nullify_tokens", "number_rows", "partition_count", "partition_distinct_count",
     "partition_sum", "project", "put_cells", "removal_report", "rename_columns", "scan_cells",
-    "sort_rows", "top_k", "update_rows", "with_group_totals",
+    "sort_rows", "sparse_line_report", "top_k", "update_rows", "with_group_totals",
 ]

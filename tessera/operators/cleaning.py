@@ -157,3 +157,14 @@ def missing_profile(df: DataFrame, columns: Sequence[str], kinds: Mapping[str, o
                      *[F.col(f"_{i}_{k}").alias(k) for k in kinds], F.col("_rows").alias("rows"))
             for i, c in enumerate(columns)]
     return counts.select(F.inline(F.array(*rows))).orderBy("_pos").drop("_pos")
+
+
+def sparse_line_report(lines: DataFrame, col: str = "line", max_missing: int = 3,
+                       tokens: Sequence[str] = ("",), rule: str = "sparse_lines") -> DataFrame:
+    """Removal count of the line-mode sparse rule over raw CSV lines, in one pass:
+    ``(rule, rows_in, rows_out, removed)``. Fields are counted by a plain comma split (quotes
+    ignored, trailing empty fields dropped), as :func:`drop_sparse_lines` does."""
+    from tessera.functions.text import count_tokens, split_fields
+
+    keep = count_tokens(split_fields(col), tokens) <= max_missing
+    return removal_report(lines, [(rule, keep)])

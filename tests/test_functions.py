@@ -234,3 +234,12 @@ def test_capacity_and_refusal_reports_on_hand_rows(spark):
     assert [tuple(r) for r in refusal_report(df).collect()] == [("P2", None), ("P3", 0.8), ("P1", 16.1)]
     assert [tuple(r) for r in refusal_report(df, first_rate_only=True).collect()] == [
         ("P2", None), ("P3", 0.8), ("P1", 8.0)]
+
+
+def test_sparse_line_report_on_hand_lines(spark):
+    from tessera.operators import sparse_line_report
+
+    lines = ["a,b,c,d,e,f", "a,,,,e,f", "a,,,,,f", "a,NULL,NULL,,NULL,f", "a,b,,,,", 'a,"x,,,,,y",c,d,e,f']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    report = sparse_line_report(df, tokens=("", "NULL")).collect()
+    assert [tuple(r) for r in report] == [("sparse_lines", 6, 3, 3)]
