@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import range_midpoint
 from tessera.functions.text import city_of, trim_ws
 from tessera.plans.postings import latest_crawl_by_salary, postings
-from tessera.sources.workspace import job_dir
+from tessera.sources.workspace import checkpoint_root, job_dir
 
 FEATURES = ["education", "experience", "city", "company_size", "industry", "title"]
 NULL_CATEGORY = "\u0000null"  # stands for a NULL feature value, sorting before any real text
@@ -67,8 +67,13 @@ def score_postings(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def salary_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Trains on the labelled postings with an odd ``post_id`` (the even ones stay held out for
-    measuring accuracy), saves the model, and predicts a salary for every distinct posting."""
-    latest = feature_columns(latest_crawl_by_salary(postings(spark, data_dir)))
+    measuring accuracy), saves the model, and predicts a salary for every distinct posting.
+
+    The deduplicated feature table is checkpointed once: fitting makes several passes over it
+    (indexing, then the regression), and scoring reads it again.
+    """
+    checkpoint_root(spark)
+    latest = feature_columns(latest_crawl_by_salary(postings(spark, data_dir))).checkpoint()
     training = latest.where((F.col("post_id") % 2 == 1) & F.col("label").isNotNull())
     model = train(training)
     path = model_dir or job_dir(spark, "salary_prediction", data_dir) + "/model"
