@@ -145,18 +145,18 @@ def missing_profile(df: DataFrame, columns: Sequence[str], kinds: Mapping[str, o
     """Per column, how many rows are missing in each of several ways, counted in one pass.
 
     ``kinds`` maps an output name to a function of a column returning a boolean Column (for
-    example ``{"nulls": lambda c: c.isNull()}``). The one-row aggregate is then unpivoted into
-    one row per column: ``(column, <kind>..., rows)``, in column order.
+    example ``{"nulls": lambda c: c.isNull()}``). Each row is unpivoted into one
+    ``(column, value)`` pair per listed column (as text) and the pairs are aggregated per column,
+    partially within each task, so nothing but one row per column and task is shuffled.
+    Returns ``(column, <kind>..., rows)`` in column order.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        for k, test in kinds.items():
-            aggs.append(F.count_if(test(F.col(c))).alias(f"_{i}_{k}"))
-    counts = df.agg(*aggs)
-    rows = [F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column"),
-                     *[F.col(f"_{i}_{k}").alias(k) for k in kinds], F.col("_rows").alias("rows"))
-            for i, c in enumerate(columns)]
-    return counts.select(F.inline(F.array(*rows))).orderBy("_pos").drop("_pos")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column"), F.col(c).cast("string").alias("_v"))
+        for i, c in enumerate(columns)]))
+    long = df.select(pairs.alias("_p")).select("_p.*")
+    aggs = [F.count_if(test(F.col("_v"))).alias(k) for k, test in kinds.items()]
+    return (long.groupBy("_pos", "column").agg(*aggs, F.count(F.lit(1)).alias("rows"))
+            .orderBy("_pos").drop("_pos"))
 
 
 def sparse_line_report(lines: DataFrame, col: str = "line", max_missing: int = 3,

@@ -300,9 +300,8 @@ def posting_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     white-space-only text, and all rows — what the sparse and required-column checks act on."""
     return missing_profile(postings(spark, data_dir), JOB_COLUMNS, {
         "nulls": lambda c: c.isNull(),
-        "empties": lambda c: c.cast("string") == "",
-        "blanks": lambda c: (c.cast("string") != "")
-        & (F.regexp_replace(c.cast("string"), r"(?U)\s", "") == ""),
+        "empties": lambda c: c == "",
+        "blanks": lambda c: (c != "") & (F.regexp_replace(c, r"(?U)\s", "") == ""),
     })
 
 
