@@ -108,14 +108,19 @@ def top_education(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 def salary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly salary midpoint per education, missing ones imputed with the global mean.
 
-    Averages are cut toward zero to two decimals. The global mean is a scalar subquery over the
-    same scan, so the plan stays lazy and is never collected.
+    One pass: each education group keeps the sum and count of its present midpoints and its row
+    count; the global mean is the ratio of those sums over the (small) grouped result, a scalar
+    subquery that reuses the same shuffle. A group's mean of imputed values is then
+    ``(sum + missing * global_mean) / rows``, cut toward zero to two decimals.
     """
     df = postings(spark, data_dir).select(
         education_group().alias("education"), range_midpoint("salary").alias("mid"))
-    mean = df.select(F.avg("mid")).scalar()
-    filled = df.withColumn("mid", F.coalesce(F.col("mid"), mean))
-    return filled.groupBy("education").agg(truncate_decimals(F.avg("mid"), 2).alias("avg_salary"))
+    groups = df.groupBy("education").agg(
+        F.sum("mid").alias("_sum"), F.count("mid").alias("_present"), F.count(F.lit(1)).alias("_rows"))
+    mean = groups.select(F.sum("_sum") / F.sum("_present")).scalar()
+    imputed_mean = ((F.coalesce(F.col("_sum"), F.lit(0.0))
+                     + (F.col("_rows") - F.col("_present")) * mean) / F.col("_rows"))
+    return groups.select("education", truncate_decimals(imputed_mean, 2).alias("avg_salary"))
 
 
 def posting_salary_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
