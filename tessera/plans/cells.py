@@ -108,11 +108,11 @@ def hot_row_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` row keys holding the most cell versions, with their share of the table."""
     from pyspark.sql import Window
 
-    cells = cell_versions(spark, data_dir)
-    total = cells.select(F.count(F.lit(1))).scalar()
-    per_key = cells.groupBy("row_key").agg(
+    per_key = cell_versions(spark, data_dir).groupBy("row_key").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct("family", "qualifier").alias("cells"))
+    # The table total comes from the per-key counts, a subquery reusing the same shuffle.
+    total = per_key.select(F.sum("versions")).scalar()
     top = per_key.orderBy(F.col("versions").desc(), F.col("row_key").asc()).limit(k)
     w = Window.orderBy(F.col("versions").desc(), F.col("row_key").asc())
     return top.select(F.row_number().over(w).alias("rank"), "row_key", "versions", "cells",
