@@ -54,3 +54,20 @@ def test_salary_model_beats_the_mean_on_held_out_postings(spark, small_dir, scra
     r = held.agg(F.avg(F.abs(F.col("label") - F.col("predicted_salary"))).alias("mae"),
                  F.avg(F.abs(F.col("label") - F.lit(train_mean))).alias("base")).first()
     assert r["mae"] <= 0.8 * r["base"]
+
+
+def test_snapshot_store_versions_and_markers(spark, scratch):
+    from tessera.sources import SnapshotStore
+
+    store = SnapshotStore(spark, f"{scratch}/store")
+    assert store.latest() is None
+    first = store.commit(spark.range(3), {"last_batch": 1})
+    second = store.commit(spark.range(5), {"last_batch": 2})
+    assert (first, second) == (0, 1)
+    head = store.latest()
+    assert head["version"] == 1 and head["last_batch"] == 2
+    assert store.read(0).count() == 3 and store.read(head["version"]).count() == 5
+    assert store.meta(0)["last_batch"] == 1 and store.meta(7) is None
+    # recommitting a version (a replayed step) replaces it instead of adding another
+    store.commit(spark.range(4), {"last_batch": 2}, version=1)
+    assert store.latest()["version"] == 1 and store.read(1).count() == 4
