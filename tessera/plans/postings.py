@@ -109,7 +109,8 @@ def salary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly salary midpoint per education, missing ones imputed with the global mean.
 
     Averages are cut toward zero to two decimals. The global mean is a scalar subquery over the
-    same scan, so the plan stays lazy and is never collected.
+    same input (its own scan of the salary column), so the plan stays lazy and nothing is
+    collected.
     """
     df = postings(spark, data_dir).select(
         education_group().alias("education"), range_midpoint("salary").alias("mid"))
