@@ -89,13 +89,23 @@ class Benchmark:
         diagonal = np.repeat(at, times) - offsets[row] - self.place[entry] + longest
         pair = row * len(self.ids) + item
         bins = int(len(raw) + 2 * longest + 2)
-        band, hits = np.unique(pair * bins + (diagonal >> self.shift[item]), return_counts=True)
+        band, of, hits = np.unique(pair * bins + (diagonal >> self.shift[item]), return_inverse=True, return_counts=True)
         if not len(band):
             return nothing
         both = hits.copy()
-        both[:-1] += np.where(band[1:] == band[:-1] + 1, hits[1:], 0)
+        next_to = band[1:] == band[:-1] + 1
+        both[:-1] += np.where(next_to, hits[1:], 0)
         item = band // bins % len(self.ids)
         good = both >= self.least[item]
+        # a band whose hits all lie in the one before it adds nothing
+        good[1:] &= ~next_to | (both[1:] > hits[1:])
+        # text that repeats itself hits the same q-gram of an item again and again; it counts once
+        number = np.where(good, np.arange(len(band)), -1)
+        before = np.concatenate([[-1], np.where(next_to, number[:-1], -1)])
+        near = np.concatenate([number[of], before[of]])
+        place = np.tile(self.place[entry], 2)[near >= 0]
+        single = np.unique(near[near >= 0] * (longest + 1) + place) // (longest + 1)
+        good &= np.bincount(single, minlength=len(band)) >= self.least[item]
         if not good.any():
             return nothing
         item, row = item[good], (band // bins // len(self.ids))[good]
@@ -112,26 +122,29 @@ class Benchmark:
         A cell holds ``edits * unit + diagonal of the start``, so the least value is the best
         alignment that starts first.
         """
-        unit = np.int64(1 << 32)
         width = int((2 * (1 << self.shift[item]) + 2 * self.budget[item]).max()) + 1
-        across = np.arange(width)
-        cells = np.broadcast_to(across, (len(item), width)).astype(np.int64)
-        best, end = np.zeros(len(item), np.int64), np.zeros(len(item), np.int64)
-        low, high = offsets[row][:, None], offsets[row + 1][:, None]
         length = self.length[item]
-        for i in range(int(length.max())):
-            place = low + start[:, None] + i + across
-            inside = (place >= low) & (place < high)
-            byte = self.raw[np.minimum(self.offsets[item] + i, len(self.raw) - 1)]
-            same = inside & (text[np.clip(place, 0, len(text) - 1)] == byte[:, None])
-            new = cells + np.where(same, 0, unit)
-            new[:, :-1] = np.minimum(new[:, :-1], cells[:, 1:] + unit)
-            cells = np.minimum.accumulate(new - across * unit, axis=1) + across * unit
-            done = length == i + 1
-            if done.any():
-                last = cells[done].argmin(1)
-                best[done] = cells[done].min(1)
-                end[done] = start[done] + i + 1 + last
+        steps, across = int(length.max()), np.arange(width)
+        unit = 1 << width.bit_length()
+        kind = np.int32 if 2 * unit * (steps + width) < 1 << 31 else np.int64
+        low, high = offsets[row], offsets[row + 1]
+        # what lies outside of the document equals no byte of an item
+        place = (low + start)[:, None] + np.arange(steps + width)
+        region = np.where((place >= low[:, None]) & (place < high[:, None]),
+                          text[np.clip(place, 0, len(text) - 1)].astype(np.int16), np.int16(-1))
+        items = self.raw[np.minimum(self.offsets[item][:, None] + np.arange(steps), len(self.raw) - 1)].astype(np.int16)
+        slope = (across * unit).astype(kind)
+        cells = np.tile(across.astype(kind), (len(item), 1))
+        best, end = np.zeros(len(item), np.int64), np.zeros(len(item), np.int64)
+        for i in range(steps):
+            new = cells + (region[:, i:i + width] != items[:, i:i + 1]) * kind(unit)
+            np.minimum(new[:, :-1], cells[:, 1:] + kind(unit), out=new[:, :-1])
+            new -= slope
+            np.minimum.accumulate(new, axis=1, out=cells)
+            cells += slope
+            for done in np.flatnonzero(length == i + 1):
+                last = cells[done].argmin()
+                best[done], end[done] = cells[done, last], start[done] + i + 1 + last
         return start + best % unit, end, best // unit
 
 
@@ -157,7 +170,7 @@ def leaks(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, limit=1 << 20):
+            for batch in slices(batches):
                 row, item, start, end, edits = sent.value.find(batch.column(1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(sent.value.ids[item]), pa.array(start),
@@ -175,7 +188,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, **limits: float) -> DataFra
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, limit=1 << 20):
+            for batch in slices(batches):
                 clean = np.ones(batch.num_rows, bool)
                 clean[sent.value.find(batch.column(batch.schema.get_field_index("text")))[0]] = False
                 yield batch.filter(pa.array(clean))

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.arrays import slices, text_buffer
 from tessera.sources.tables import load_table
@@ -124,19 +125,18 @@ def is_held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def predicted(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """All columns of ``docs`` with ``lang_pred`` and ``score``."""
+def predicted(docs: DataFrame, trees: ContextTrees, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """All columns of ``docs`` and two new ones: the predicted language and its score."""
     sent = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=1 << 20):
             language, score = sent.value.predict(batch.column(batch.schema.get_field_index("text")))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, language, pa.array(score)], names=[*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, language, pa.array(score)], names=[*batch.schema.names, *names])
 
-    kept = docs.drop("lang_pred", "score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, f"{schema}, lang_pred string, score double")
+    schema = T.StructType([*docs.schema, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
+    return docs.mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

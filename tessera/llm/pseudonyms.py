@@ -28,6 +28,8 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=password=|token = \"|token=|secret=)[0-9a-f]{16,64}(?![0-9A-Za-z])"
 FINDINGS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, CREDENTIAL])
 
+#: Whoever holds the key can undo the pseudonyms. Use a secret one, and another for each release.
+KEY = "change me"
 ROUNDS = 8
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 
@@ -184,7 +186,7 @@ def with_pseudonyms(docs: DataFrame, key: str, name: str) -> DataFrame:
     return docs.select("*", F.explode(F.array(pseudonymised(F.col("text"), key))).alias(name))
 
 
-def document_pseudonyms(spark: SparkSession, data_dir: str, key: str = "rotate this key for every release") -> DataFrame:
+def document_pseudonyms(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
     """Every document with its personal data replaced, and whether anything was."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_pseudonyms(docs, key, "new").select(
