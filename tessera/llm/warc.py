@@ -87,11 +87,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, pages_p
 
 def records(packed: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers (names in lower case) and block of every record of an archive file."""
-    view = memoryview(packed)
-    while len(view):
-        reader = zlib.decompressobj(31)
-        record = reader.decompress(view)
-        view = view[len(view) - len(reader.unused_data):]
+    view, at = memoryview(packed), 0
+    while at < len(view):
+        reader, parts = zlib.decompressobj(31), []
+        while not reader.eof and at < len(view):
+            part = view[at:at + 16384]  # what follows the member is copied, so not the whole rest
+            parts.append(reader.decompress(part))
+            at += len(part) - len(reader.unused_data)
+        record = b"".join(parts)
         if record:
             head, _, rest = record.partition(b"\r\n\r\n")
             headers = dict(x.split(": ", 1) for x in head.decode("utf-8", "replace").split("\r\n")[1:])
