@@ -34,6 +34,8 @@ class ContextTrees:
 
     def __init__(self, languages: list[str], texts: dict[str, list[bytes]]):
         self.languages = languages
+        if not languages:  # predict() then knows no language
+            return
         joined = {k: np.frombuffer(b"\n\n\n" + b"\n\n\n".join(texts[k]), np.uint8) for k in languages}
         seen = np.unique(np.concatenate([*joined.values(), np.array([10], np.uint8)]))
         size = len(seen) + 1  # the last symbol stands for all bytes never seen in training
