@@ -18,7 +18,7 @@ def trim_ws(c) -> Column:
 
 def strip_cr(c) -> Column:
     """Removes one trailing carriage return, as left by files written with CRLF line ends."""
-    return F.regexp_replace(as_col(c), "\r$", "")
+    return F.regexp_replace(as_col(c), r"\r\z", "")
 
 
 def split_fields(c) -> Column:
@@ -45,10 +45,10 @@ def count_tokens(fields, tokens=("",)) -> Column:
 def csv_field_count(c) -> Column:
     """Commas outside double quotes plus one: the number of fields a CSV parser sees in a line.
 
-    Quoted sections (``"…"``, with doubled quotes inside) are removed first; an unterminated quote
-    runs to the end of the line.
+    Quoted sections are removed first (a doubled quote ends one and begins the next, which counts
+    the same); an unterminated quote runs to the end of the line.
     """
-    unquoted = F.regexp_replace(as_col(c), r'"(?:[^"]|"")*("|$)', "")
+    unquoted = F.regexp_replace(as_col(c), r'"[^"]*("|$)', "")
     return F.length(F.regexp_replace(unquoted, "[^,]", "")) + 1
 
 

@@ -50,7 +50,7 @@ def build_pipeline(reg_param: float = 0.01) -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                         elasticNetParam=0.0, solver="auto"),
+                         elasticNetParam=0.0, solver="l-bfgs"),
     ])
 
 

@@ -31,7 +31,9 @@ class SnapshotStore:
         """The newest committed marker as a dict with ``version``, or None."""
         try:
             markers = self.spark.read.text(f"{self.root}/_commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         rows = markers.agg(F.max_by("value", F.get_json_object("value", "$.version")
                                     .cast("bigint"))).first()
@@ -40,7 +42,9 @@ class SnapshotStore:
     def meta(self, version: int) -> dict | None:
         try:
             row = self.spark.read.text(self.marker_path(version)).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return json.loads(row[0]) if row else None
 

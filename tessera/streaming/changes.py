@@ -1,11 +1,9 @@
-"""Streaming merges: change-log batches into the person table, mutations into the cell table.
-
-Both jobs keep the maintained table in a :class:`~tessera.sources.snapshots.SnapshotStore`:
-micro-batch ``n`` reads committed snapshot ``n - 1`` (or the starting table), merges its rows
-and commits snapshot ``n``. Spark's checkpoint records which micro-batches are done; if a job
-dies between writing a snapshot and checkpointing, the replayed batch recomputes the same
-snapshot from the same input and overwrites it, so nothing is applied twice. Rows of batches
-already covered by the previous snapshot (redelivered input) are skipped.
+"""Streaming merges: a change log into the person table, mutations into the cell table.
+
+Arriving rows are appended to a log by Spark's file sink, each exactly once. The maintained table
+is the starting table with the whole log applied in its own order, committed as a new snapshot in
+a :class:`~tessera.sources.snapshots.SnapshotStore`. So rows that arrive late, or twice, or in
+parts give the same table as rows that arrive in order.
 """
 
 from __future__ import annotations
@@ -21,44 +19,33 @@ from tessera.sources.workspace import job_dir
 from tessera.streaming.postings import read_stream, run_available
 
 
-def _previous(store: SnapshotStore, batch_id: int):
-    meta = store.meta(batch_id - 1) if batch_id > 0 else None
-    return meta, (store.read(batch_id - 1) if meta is not None else None)
+def _arrived(spark: SparkSession, source: str, table: str, out_dir: str,
+             max_files_per_trigger: int | None) -> DataFrame:
+    """Appends the newly arrived rows of a file stream to a log and returns the whole log.
+
+    The file sink records every micro-batch once, also when one is repeated after a failure. What
+    depends on the order of the changes is computed from the log, so late files lose nothing.
+    """
+    log = f"{out_dir}/log"
+    stream = read_stream(spark, source, SCHEMAS[table], max_files_per_trigger)
+    query = (stream.writeStream.format("parquet").option("path", log)
+             .option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(availableNow=True).start())
+    run_available(query)
+    return spark.read.schema(SCHEMAS[table]).parquet(log)
 
 
 def person_changes_stream(spark: SparkSession, start: DataFrame, source: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Applies change-log rows arriving on a file stream to the person table ``start``.
 
-    Inserts get keys after the starting table's highest pid, ranked across all batches.
-    Returns the latest committed table.
+    Files may arrive in any order and may split a batch. Returns the new committed table.
     """
+    log = _arrived(spark, source, "person_changes", out_dir, max_files_per_trigger)
     store = SnapshotStore(spark, f"{out_dir}/table")
-    stream = read_stream(spark, source, SCHEMAS["person_changes"], max_files_per_trigger)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        meta, table = _previous(store, batch_id)
-        if meta is None:
-            table = start
-            meta = {"last_batch": None, "inserted": 0,
-                    "base_max": start.agg(F.max("pid")).first()[0] or 0}
-        pending = batch if meta["last_batch"] is None else batch.where(
-            F.col("batch_no") > meta["last_batch"])
-        stats = pending.agg(F.max("batch_no").alias("b"),
-                            F.count_distinct(F.when(F.col("op") == "insert", F.col("change_id")))
-                            .alias("i")).first()
-        if stats["b"] is not None:
-            table = merge_person_changes(table, pending,
-                                         start_key=meta["base_max"] + meta["inserted"])
-            meta = dict(meta, last_batch=int(stats["b"]), inserted=meta["inserted"] + int(stats["i"]))
-        store.commit(table.select(*PERSON_COLUMNS), meta, version=batch_id)
-
-    query = (stream.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
-    head = store.latest()
-    return start.select(*PERSON_COLUMNS) if head is None else store.read(head["version"])
+    start_key = start.agg(F.max("pid")).first()[0] or 0
+    table = merge_person_changes(start, log, start_key=start_key)
+    return store.read(store.commit(table.select(*PERSON_COLUMNS), {}))
 
 
 def stream_person_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,29 +57,12 @@ def stream_person_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def cell_mutations_stream(spark: SparkSession, start: DataFrame, source: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Applies mutations arriving on a file stream, in ``mutation_id`` order within each
-    micro-batch, to the cell table ``start``. Returns the latest committed table."""
+    """Applies mutations arriving on a file stream to the cell table ``start``, each once and in
+    ``mutation_id`` order, whatever order they arrive in. Returns the new committed table."""
+    log = _arrived(spark, source, "cell_mutations", out_dir, max_files_per_trigger)
     store = SnapshotStore(spark, f"{out_dir}/table")
-    stream = read_stream(spark, source, SCHEMAS["cell_mutations"], max_files_per_trigger)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        meta, table = _previous(store, batch_id)
-        if meta is None:
-            table, meta = start, {"last_mutation": None}
-        pending = batch if meta["last_mutation"] is None else batch.where(
-            F.col("mutation_id") > meta["last_mutation"])
-        last = pending.agg(F.max("mutation_id")).first()[0]
-        if last is not None:
-            table = apply_mutations(table, pending)
-            meta = dict(meta, last_mutation=int(last))
-        store.commit(table.select(*CELL_COLUMNS), meta, version=batch_id, sort_by=VERSION_KEY)
-
-    query = (stream.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
-    head = store.latest()
-    return start.select(*CELL_COLUMNS) if head is None else store.read(head["version"])
+    table = apply_mutations(start, log.dropDuplicates(["mutation_id"]))
+    return store.read(store.commit(table.select(*CELL_COLUMNS), {}, sort_by=VERSION_KEY))
 
 
 def stream_cell_mutations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.functions import (
     csv_field_count,
     digit_runs,
@@ -243,3 +244,10 @@ def test_sparse_line_report_on_hand_lines(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     report = sparse_line_report(df, tokens=("", "NULL")).collect()
     assert [tuple(r) for r in report] == [("sparse_lines", 6, 3, 3)]
+
+
+def test_field_count_of_very_long_quoted_fields(spark):
+    lines = ['a,"' + "x," * 500_000 + '",b', 'a,"say ""hi, you""",b', 'a,"open, to the end', "a\r\r"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r[0] for r in df.select(text.csv_field_count("line")).collect()] == [3, 3, 2, 1]
+    assert df.select(text.strip_cr("line")).collect()[3][0] == "a\r"

@@ -61,10 +61,10 @@ def test_person_changes_stream_matches_batch_merge(spark, data_dir, scratch):
     changes = load_table(spark, data_dir, "person_changes")
     start = load_table(spark, data_dir, "persons")
     src, out = f"{scratch}/src", f"{scratch}/out"
-    land(changes.where("batch_no <= 15"), src, "a")
+    land(changes.where("batch_no <= 15 AND change_id % 2 = 0"), src, "a")  # a batch may be split
     person_changes_stream(spark, start, f"{src}/*", out, max_files_per_trigger=1)
     land(changes.where("batch_no > 15 AND batch_no <= 30"), src, "b")
-    land(changes.where("batch_no > 30"), src, "c")
+    land(changes.where("batch_no > 30 OR batch_no <= 15 AND change_id % 2 <> 0"), src, "c")
     got = person_changes_stream(spark, start, f"{src}/*", out, max_files_per_trigger=1)
     want = persons.merge_person_changes(start, changes)
     assert sorted(rows_of(got)) == sorted(rows_of(want))
@@ -75,9 +75,9 @@ def test_cell_mutations_stream_matches_batch(spark, data_dir, scratch):
     start = load_table(spark, data_dir, "cell_versions")
     src, out = f"{scratch}/src", f"{scratch}/out"
     cut = muts.approxQuantile("mutation_id", [0.5], 0.0)[0]
-    land(muts.where(F.col("mutation_id") <= cut), src, "a")
+    land(muts.where(F.col("mutation_id") > cut), src, "a")  # the later half arrives first
     cell_mutations_stream(spark, start, f"{src}/*", out)
-    land(muts.where(F.col("mutation_id") > cut), src, "b")
+    land(muts.where(F.col("mutation_id") <= cut), src, "b")
     got = cell_mutations_stream(spark, start, f"{src}/*", out)
     want = cells.apply_cell_mutations(spark, data_dir, out_dir=f"{scratch}/batch")
     assert sorted(rows_of(got)) == sorted(rows_of(want))
