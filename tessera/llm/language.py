@@ -42,7 +42,7 @@ class ContextTrees:
         self.symbol = np.full(256, size - 1, np.int64)
         self.symbol[seen] = np.arange(size - 1)
         self.size = size
-        chance = np.full((1, len(languages), size), 1 / 256)
+        chance = np.full((1, len(languages), size), 1 / 256, np.float32)
         chance[..., -1] = (257 - size) / 256
         # node[c]: the row of the longest known context that ends in the symbols of c
         node = np.zeros(1, np.int64)
@@ -51,18 +51,18 @@ class ContextTrees:
             contexts = np.unique(np.concatenate([v // size for v in codes.values()]))
             # dropping the oldest symbol of a context gives the one it escapes to
             shorter = node[contexts % max(size ** (order - 1), 1)] if order else np.zeros(len(contexts), np.int64)
-            counted = np.zeros((len(contexts), len(languages), size))
+            counted = np.zeros((len(contexts), len(languages), size), np.float32)
             for i, v in enumerate(codes.values()):
                 code, n = np.unique(v, return_counts=True)
                 counted[np.searchsorted(contexts, code // size), i, code % size] = n
             below = chance[shorter]
             known = counted > 0
-            total, kinds = counted.sum(-1, keepdims=True), known.sum(-1, keepdims=True)
-            left = np.where(known, 0, below)
+            total, kinds = counted.sum(-1, keepdims=True), known.sum(-1, keepdims=True, dtype=np.float32)
+            left = np.where(known, np.float32(0), below)
             rest = left.sum(-1, keepdims=True)
-            escape = np.where(rest > 0, kinds, 0)
+            escape = np.where(rest > 0, kinds, np.float32(0))
             new = np.where(total > 0, counted / np.maximum(total + escape, 1)
-                           + escape / np.maximum(total + escape, 1) * left / np.maximum(rest, 1e-300), below)
+                           + escape / np.maximum(total + escape, 1) * left / np.maximum(rest, np.float32(1e-30)), below)
             if order:
                 node = np.tile(node, size)
             node[contexts] = np.arange(len(contexts)) + (len(chance) if order else 0)
