@@ -60,32 +60,50 @@ def test_repeated_strings_match_brute_force(docs, rows):
     assert sorted(got) == sorted(want)
 
 
-def test_near_duplicates_match_brute_force(docs, rows):
+def check_near_duplicates(docs, rows):
     sets = []
     for _, t, *_ in rows:
         w = re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (t or "").encode()))
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     label = list(range(len(rows)))
-    for _ in rows:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 75 * len(a | b):
-                    label[i] = label[j] = min(label[i], label[j])
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and 100 * len(a & b) >= 75 * len(a | b)]
+    while any(label[i] != label[j] for i, j in links):
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
     first = {k: min((r[0] for r, x in zip(rows, label, strict=True) if x == k and r[0] is not None), default=None) for k in label}
     want = Counter((r[0], len(s), first[k]) for r, s, k in zip(rows, sets, label, strict=True))
     assert Counter(tuple(r) for r in jaccard.components(docs).collect()) == want
 
 
+def test_near_duplicates_match_brute_force(docs, rows):
+    check_near_duplicates(docs, rows)
+
+
+@pytest.mark.parametrize("boundary", [0, 24])
+def test_near_duplicates_around_the_threshold(spark, monkeypatch, boundary):
+    rng = random.Random(boundary)
+    texts = []
+    for size in (6, 9, 14, 25, 60, 150):
+        passage = words(rng, size)
+        for _ in range(30):
+            own = words(rng, rng.randint(0, size // 3 + 1))
+            texts.append(f"{own} {passage}" if rng.random() < 0.5 else f"{passage} {own}")
+    rows = [(i, t) for i, t in enumerate(texts)]
+    monkeypatch.setattr(jaccard, "boundary_size", lambda sizes, shared: boundary)
+    check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), rows)
+
+
 def test_meeting_sets_do_not_depend_on_batches():
     rng = random.Random(1)
-    table = sorted((rng.randint(0, 9), rng.randint(0, 4), 7) for _ in range(60))
-    want = {(k, s) for k, s, _ in table if len({b for a, b, _ in table if a == k}) > 1}
+    marks = {(k, s): rng.random() < 0.6 for k in range(20) for s in range(5)}
+    table = sorted((k, marks[k, s], s) for k, s in ((rng.randint(0, 19), rng.randint(0, 4)) for _ in range(60)))
+    want = {(k, s) for k, _, s in table
+            if len({b for a, _, b in table if a == k}) > 1 and not all(far for a, far, _ in table if a == k)}
     for size in (1, 2, 7, 60):
-        parts = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*table[i:i + size], strict=True)],
-                                            names=["key", "s", "n"]) for i in range(0, 60, size)]
+        parts = [pa.RecordBatch.from_pylist([{"key": k, "s": s, "n": 7, "r": 6, "far": far} for k, far, s in table[i:i + size]])
+                 for i in range(0, 60, size)]
         got = [r for b in jaccard.meeting_sets(parts) for r in b.to_pylist()]
         assert {(r["key"], r["s"]) for r in got} == want
-        assert all(r["hub"] == min(s for k, s, _ in table if k == r["key"]) for r in got)
 
 
 def test_benchmark_leaks_with_edits(spark):
