@@ -61,8 +61,15 @@ def get_cells(cells: DataFrame, lookups: DataFrame) -> DataFrame:
     A lookup names a row key and optionally a family and a qualifier: with both, one cell; with
     a NULL qualifier, the whole family; with a NULL family, the whole row. Returns
     ``(lookup_id, row_key, family, qualifier, version, value)``; unmatched lookups give no rows.
+
+    Only cells of requested row keys are aggregated. The salt spreads a hot row key over several
+    tasks and makes the aggregation combine its versions before they are shuffled again.
     """
-    latest = latest_cells(cells).alias("c")
+    salts = 16
+    wanted = lookups.select("row_key").distinct().select(
+        "row_key", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    salted = cells.withColumn("_salt", F.pmod(F.xxhash64("version"), F.lit(salts)).cast("int"))
+    latest = latest_cells(salted.join(wanted, ["row_key", "_salt"], "left_semi")).alias("c")
     lk = lookups.alias("l")
     cond = (F.col("c.row_key") == F.col("l.row_key")) & (
         F.col("l.family").isNull()
@@ -112,9 +119,11 @@ def top_versions(rows: DataFrame, k_col: str = "_k", salt_buckets: int = 32) ->
 
     Ranking runs in two salted stages so that no task ranks a whole hot cell: versions are first
     spread over ``salt_buckets`` sub-groups, each keeps its own ``k`` newest, and only those
-    survivors (at most ``salt_buckets * k`` per cell) are ranked together.
+    survivors (at most ``salt_buckets * k`` per cell) are ranked together. The rows are dealt out
+    anew by cell and salt, since rows that come from a join on the cell would else stay together.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("version"), F.lit(salt_buckets)))
+    salted = salted.repartition(*CELL, "_salt")
     w1 = Window.partitionBy(*CELL, "_salt").orderBy(F.col("version").desc())
     stage1 = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= F.col(k_col))
     w2 = Window.partitionBy(*CELL).orderBy(F.col("version").desc())

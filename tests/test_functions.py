@@ -103,6 +103,15 @@ def test_sparse_lines_and_columns(spark):
     assert kept.count() == 3
 
 
+def test_one_json_object(spark):
+    from tessera.functions.json import is_json_object
+
+    for text in ('{"a":1}', ' \n{"a":{"b":[1,2]}} ', "{}"):
+        assert one(spark, is_json_object, text) is True, text
+    for text in ('{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x}', '{"a":1', '[{"a":1}]', '"a"', "", None):
+        assert one(spark, is_json_object, text) is False, text
+
+
 def test_json_fields(spark):
     assert one(spark, lambda c: json_field(c, "$.attribute.age"), '{"attribute":{"age":21}}') == "21"
     assert one(spark, lambda c: json_field(c, "$.attribute.age"), "{bad") is None
