@@ -58,6 +58,8 @@ def required_keep():
 def latest_crawl_by_salary(df: DataFrame) -> DataFrame:
     """One row per ``post_id``: its latest crawl; among ties the smallest salary text, NULL last.
 
+    Only the columns of ``df`` are read and carried along; further ties go to the smallest row.
+
     A single ``min`` over a struct whose leading fields encode that order, so the choice is an
     ordinary aggregate with a partial step before the shuffle.
     """
@@ -65,7 +67,7 @@ def latest_crawl_by_salary(df: DataFrame) -> DataFrame:
         (-F.unix_micros("crawled_at")).alias("_t"),
         F.col("salary").isNull().alias("_null_salary"),
         F.col("salary").alias("_salary"),
-        F.struct(*[F.col(c) for c in JOB_COLUMNS]).alias("row")))
+        F.struct(*df.columns).alias("row")))
     return df.groupBy("post_id").agg(best.alias("_best")).select("_best.row.*")
 
 
@@ -251,7 +253,8 @@ def company_salary_ranking(spark: SparkSession, data_dir: str, k: int = 10,
                            min_postings: int = 20) -> DataFrame:
     """The ``k`` companies with the highest mean salary midpoint among companies with at least
     ``min_postings`` distinct postings stating a salary (latest crawl of each posting)."""
-    latest = latest_crawl_by_salary(postings(spark, data_dir))
+    stated = postings(spark, data_dir).select("post_id", "company", "salary", "crawled_at")
+    latest = latest_crawl_by_salary(stated)
     per_company = (latest.select("company", range_midpoint("salary").alias("mid"))
                    .where(F.col("mid").isNotNull())
                    .groupBy("company")

@@ -73,7 +73,8 @@ def salary_prediction(spark: SparkSession, data_dir: str, model_dir: str | None
     (indexing, then the regression), and scoring reads it again.
     """
     checkpoint_root(spark)
-    latest = feature_columns(latest_crawl_by_salary(postings(spark, data_dir))).checkpoint()
+    used = postings(spark, data_dir).drop("company", "benefits", "description")
+    latest = feature_columns(latest_crawl_by_salary(used)).checkpoint()
     training = latest.where((F.col("post_id") % 2 == 1) & F.col("label").isNotNull())
     model = train(training)
     path = model_dir or job_dir(spark, "salary_prediction", data_dir) + "/model"

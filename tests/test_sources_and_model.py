@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from tessera.plans import hotels, persons, postings, salary_model
 from tessera.sources import read_csv
+from tessera.sources.jdbc import text_ranges
 from tessera.sources.tables import JOB_COLUMNS, load_table
 
 
@@ -20,6 +21,17 @@ def test_read_person_table_in_parallel_ranges(spark, odd_dir, scratch):
     assert sorted(rows_of(got)) == sorted(rows_of(load_table(spark, odd_dir, "persons")))
 
 
+def test_text_ranges_use_the_quoting_of_the_database(spark):
+    assert text_ranges(spark, "jdbc:mysql://host/db", "seq", ["b'c"]) == [
+        "`seq` IS NULL", "`seq` < 'b''c'", "`seq` >= 'b''c'"]
+    assert text_ranges(spark, "jdbc:derby:/db", "seq", []) == ['"seq" IS NULL', '"seq" IS NOT NULL']
+
+
+def test_company_ranking_reads_only_its_columns(spark, small_dir):
+    plan = postings.company_salary_ranking(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "crawled_at" in plan and "description" not in plan
+
+
 def test_publish_clean_hotels_table_is_replaced_not_appended(spark, small_dir, scratch):
     first = hotels.publish_clean_hotels_table(spark, small_dir, namespace="test_reports",
                                               location=f"{scratch}/t")
