@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import digit_runs, range_midpoint, truncate_decimals
+from tessera.functions.sql import register_sql_functions
 from tessera.functions.text import city_of, trim_ws
 from tessera.operators.cleaning import missing_count, missing_profile
 from tessera.sources.files import write_and_reload, write_csv
+from tessera.sources.sql import run_sql
 from tessera.sources.tables import JOB_COLUMNS, load_table
 from tessera.sources.workspace import job_dir
 
@@ -321,3 +323,19 @@ def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("level").agg(
         F.count(F.lit(1)).alias("postings"), F.count("mid").alias("with_salary"),
         truncate_decimals(F.avg("mid"), 2).alias("avg_salary"))
+
+
+SALARY_BY_COMPANY_SIZE = """
+    SELECT company_size, count(*) AS postings, count(mid) AS with_salary,
+           avg(mid) AS avg_salary, max(mid) AS top_salary
+    FROM (SELECT nullif(trim(company_size), '') AS company_size, sql_range_midpoint(salary) AS mid
+          FROM sized_postings)
+    GROUP BY company_size
+"""
+
+
+def salary_by_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, postings with a salary midpoint, and the mean and highest midpoint for each
+    company size as posted; postings without a size form the NULL group."""
+    register_sql_functions(spark)
+    return run_sql(spark, SALARY_BY_COMPANY_SIZE, sized_postings=postings(spark, data_dir))

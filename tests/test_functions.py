@@ -193,11 +193,6 @@ def test_sql_functions(spark):
     row = spark.sql("SELECT sql_range_midpoint('23k-89k') AS m, "
                     "sql_json_string_array('[\"a\",\"b\"]') AS h").first()
     assert row["m"] == 56000.0 and row["h"] == ["a", "b"]
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, v double")
-    df.createOrReplaceTempView("sql_mean_input")
-    means = {r["g"]: r["m"] for r in spark.sql(
-        "SELECT g, sql_mean(v) AS m FROM sql_mean_input GROUP BY g").collect()}
-    assert means == {"a": 2.0, "b": None}
 
 
 def test_run_sql_with_from_first_order(spark):

@@ -27,6 +27,15 @@ def test_text_ranges_use_the_quoting_of_the_database(spark):
     assert text_ranges(spark, "jdbc:derby:/db", "seq", []) == ['"seq" IS NULL', '"seq" IS NOT NULL']
 
 
+def test_salary_by_company_size(spark, scratch):
+    rows = [("50人", "10k-20k"), (" 50人 ", "30k"), ("50人", "面议"), ("", "1k"), (None, None)]  # made up
+    spark.createDataFrame(
+        [(i, size, salary) for i, (size, salary) in enumerate(rows)], "post_id long, company_size string, salary string"
+    ).write.parquet(f"{scratch}/job_posts.parquet")
+    found = {tuple(r) for r in postings.salary_by_company_size(spark, str(scratch)).collect()}
+    assert found == {("50人", 3, 2, 22500.0, 30000.0), (None, 2, 1, 1000.0, 1000.0)}
+
+
 def test_company_ranking_reads_only_its_columns(spark, small_dir):
     plan = postings.company_salary_ranking(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "crawled_at" in plan and "description" not in plan
