@@ -31,8 +31,10 @@ SYMBOLS[np.frombuffer(b"#*$%&|<>", np.uint8)] = 1
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: The least spread of each transformed statistic. Where most documents of a group agree exactly
-#: (no symbols, no repeats), a tiny deviation must not count as an outlier.
-LEAST_SPREAD = [0.7, 0.12, 0.12, 0.15, 0.2]
+#: (no symbols, no repeats), a tiny deviation must not count as an outlier. For symbols and repeats it
+#: is what chance alone makes of such counts in the shortest texts judged, of 50 words and about 250
+#: letters: the root of a count varies by a half, and repeated words come in threes.
+LEAST_SPREAD = [0.7, 0.12, (0.25 / 250) ** 0.5, (0.25 / 50) ** 0.5, (0.75 / 50) ** 0.5]
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -202,3 +202,17 @@ def test_pipeline_stages(spark, docs, tmp_path, empty):
         now = spark.read.parquet(f"{tmp_path}/{name}")
         assert now.columns[:6] == docs.columns
     assert (now.count() == 0) == empty
+def test_symbols_and_repeated_lines_are_outliers(spark):
+    rng = random.Random(6)
+    texts = ["\n".join(words(rng, 6) for _ in range(rng.randint(15, 40))) for _ in range(200)]
+    symbols = re.sub(r"\w", lambda m: "#" if rng.random() < 0.12 else m[0], texts[0])
+    line = words(rng, 4)
+    lines = "\n".join([*(words(rng, 6) for _ in range(20)), *[line] * 25])
+    one = texts[1].replace(" ", " & ", 1)
+    df = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate([*texts, symbols, lines, one])],
+                               "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in outliers.judge(df).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [i for i, r in found.items() if not r.kept] in ([200, 201], [201, 200])
+
+
