@@ -187,21 +187,6 @@ def test_text_statistics():
                    "n_dup_lines": [2, 0, 0, 2], "n_repeat_words": [9, 0, 0, 9]}
 
 
-def test_outliers_and_likelihoods_judge_odd_rows(docs):
-    assert outliers.judge(docs).count() == docs.count()
-    scores = pseudo_likelihood.scored(docs, pseudo_likelihood.trained(docs)).collect()
-    assert len(scores) == docs.count() and all((r.mean_log_likelihood is None) == (r.n_words == 0) for r in scores)
-
-
-@pytest.mark.parametrize("empty", [False, True])
-def test_pipeline_stages(spark, docs, tmp_path, empty):
-    spark.createDataFrame([(1, "an item that no document holds " * 3)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    now = docs.where("false") if empty else docs
-    for name, stage in corpus_pipeline.STAGES:
-        stage(spark, now, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
-        now = spark.read.parquet(f"{tmp_path}/{name}")
-        assert now.columns[:6] == docs.columns
-    assert (now.count() == 0) == empty
 def test_symbols_and_repeated_lines_are_outliers(spark):
     rng = random.Random(6)
     texts = ["\n".join(words(rng, 6) for _ in range(rng.randint(15, 40))) for _ in range(200)]
@@ -216,3 +201,28 @@ def test_symbols_and_repeated_lines_are_outliers(spark):
     assert [i for i, r in found.items() if not r.kept] in ([200, 201], [201, 200])
 
 
+def test_outliers_and_likelihoods_judge_odd_rows(docs):
+    assert outliers.judge(docs).count() == docs.count()
+    scores = pseudo_likelihood.scored(docs).collect()
+    assert len(scores) == docs.count() and all((r.mean_log_likelihood is None) == (r.n_words == 0) for r in scores)
+
+
+def test_likelihoods_know_every_word(spark, monkeypatch):
+    rng = random.Random(8)
+    common = words(rng, 90).split()
+    texts = [" ".join(rng.choices(common, k=80)) + " " + words(rng, 5) + " seldom" * (i < 3) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3, "doc_id")
+    want = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.scored(df).collect()}
+    monkeypatch.setattr(pseudo_likelihood, "VOCABULARY", 90)  # the frequencies of all other words are joined
+    assert {r.doc_id: r.log_likelihood for r in pseudo_likelihood.scored(df).collect()} == pytest.approx(want, rel=1e-3)
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_pipeline_stages(spark, docs, tmp_path, empty):
+    spark.createDataFrame([(1, "an item that no document holds " * 3)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    now = docs.where("false") if empty else docs
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, now, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        now = spark.read.parquet(f"{tmp_path}/{name}")
+        assert now.columns[:6] == docs.columns
+    assert (now.count() == 0) == empty
