@@ -79,7 +79,7 @@ def test_near_duplicates_match_brute_force(docs, rows):
     check_near_duplicates(docs, rows)
 
 
-@pytest.mark.parametrize("boundary", [0, 24])
+@pytest.mark.parametrize("boundary", [0, 8, 24])
 def test_near_duplicates_around_the_threshold(spark, monkeypatch, boundary):
     rng = random.Random(boundary)
     texts = []
@@ -95,6 +95,9 @@ def test_near_duplicates_around_the_threshold(spark, monkeypatch, boundary):
 
 def test_meeting_sets_do_not_depend_on_batches():
     rng = random.Random(1)
+    for size in range(1, 12):  # one word more at either end
+        passage = words(rng, size)
+        texts += [passage, f"{passage} more", f"more {passage}"]
     marks = {(k, s): rng.random() < 0.6 for k in range(20) for s in range(5)}
     table = sorted((k, marks[k, s], s) for k, s in ((rng.randint(0, 19), rng.randint(0, 4)) for _ in range(60)))
     want = {(k, s) for k, _, s in table
