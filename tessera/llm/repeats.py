@@ -80,21 +80,27 @@ def pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[first], span(first, first + count + LENGTH - 1), row[first], first - offsets[row[first]], count
 
 
-def suffix_array(text: np.ndarray, valid: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``valid`` places in the order of their next ``longest`` bytes, and common prefixes.
+def suffix_array(text: np.ndarray, valid: np.ndarray, rest: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``valid`` places in the order of what follows them, and common prefixes.
+
+    ``rest`` tells for every place how many bytes are left of its text, ``longest`` at most; what
+    comes after them does not count, and a text that ends sorts before one that goes on.
 
     Ranks by 8 bytes give ranks by 16, and so on; the same ranks then tell how far neighbours in
-    the order agree. The second array has the common length of each place and the one before it.
+    the order agree. The second array has the common length of each place and the one before it,
+    which may reach beyond the end of a text.
     """
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
     for width in (1, 2, 4):
         padded = (padded[:-width] << np.uint64(8 * width)) | padded[width:]
-    rank = np.unique(padded[:len(text)], return_inverse=True)[1].astype(np.int64)
+    left = np.minimum(rest, 8)
+    beyond = (8 * (8 - left)).astype(np.uint64)
+    rank = np.unique(padded[:len(text)] >> beyond << beyond, return_inverse=True)[1].astype(np.int64) * 9 + left
     ranks, width = [rank], 8
     while width < longest:
         after = np.zeros_like(rank)
-        after[:-width] = rank[width:] + 1
-        rank = np.unique(rank * np.int64(len(text) + 2) + after, return_inverse=True)[1].astype(np.int64)
+        after[:-width] = np.where(rest[:-width] > width, rank[width:] + 1, 0)
+        rank = np.unique(rank * np.int64(9 * len(text) + 10) + after, return_inverse=True)[1].astype(np.int64)
         ranks.append(rank)
         width *= 2
     order = valid[np.argsort(rank[valid], kind="stable")]
@@ -157,7 +163,7 @@ def maximal_repeats(texts: list[bytes], starts: np.ndarray, least: int = LENGTH
     text = np.frombuffer(b"".join(texts), np.uint8)
     of = np.repeat(np.arange(len(texts)), starts)
     valid = offsets[of] + np.arange(len(of)) - np.repeat(np.cumsum(starts) - starts, starts)
-    order, common = suffix_array(text, valid, int(sizes.max()))
+    order, common = suffix_array(text, valid, np.repeat(offsets[1:], sizes) - np.arange(len(text)), int(sizes.max()))
     row = np.searchsorted(offsets, order, "right") - 1
     rest = offsets[row + 1] - order
     common[1:] = np.minimum(common[1:], np.minimum(rest[1:], rest[:-1]))

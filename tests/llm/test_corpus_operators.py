@@ -60,6 +60,13 @@ def test_repeated_strings_match_brute_force(docs, rows):
     assert sorted(got) == sorted(want)
 
 
+def test_repeats_at_the_end_of_a_text():
+    texts, starts = [b"abcd", b"emnop", b"abcdea", b"abcdeq"], np.array([1, 2, 3, 3])
+    order, groups, offsets = repeats.maximal_repeats(texts, starts, least=4)
+    found = {(length, tuple(sorted(order[first:last + 1].tolist()))) for first, last, length in groups}
+    assert found == {(4, (0, 9, 15)), (5, (9, 15))}
+
+
 def check_near_duplicates(docs, rows):
     sets = []
     for _, t, *_ in rows:
