@@ -25,7 +25,7 @@ DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
-CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=password=|token = \"|token=|secret=)[0-9a-f]{16,64}(?![0-9A-Za-z])"
+CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=(?i:password=|token = \"|token=|secret=))[0-9A-Fa-f]{16,64}(?![0-9A-Za-z])"
 FINDINGS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, CREDENTIAL])
 
 #: Whoever holds the key can undo the pseudonyms. Use a secret one, and another for each release.
@@ -150,8 +150,11 @@ def email_pseudonym(found: Column, key: str) -> Column:
 
 
 def credential_pseudonym(found: Column, key: str) -> Column:
-    return let(code(key, F.lit("credential"), found), lambda c: F.when(
-        found.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(c, 1, 16)))
+    """Hexadecimal digits get the same ones in either case, written in capitals if they were."""
+    access = found.startswith("AKIA")
+    return let(code(key, F.lit("credential"), F.when(access, found).otherwise(F.lower(found))), lambda c: F.when(
+        access, F.concat(F.lit("AKIA"), F.upper(F.substring(c, 1, 16)))
+    ).when(found.rlike("[A-F]"), F.upper(F.substr(c, F.lit(1), F.length(found)))
     ).otherwise(F.substr(c, F.lit(1), F.length(found))))
 
 
@@ -164,7 +167,7 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(whole(SOCIAL), social_pseudonym(found, key))
             .when(whole(PHONE), phone_pseudonym(found, key))
             .when(whole(r"\d(?:[ -]?\d){12,18}") & (F.length(F.regexp_replace(found, r"\D", "")) <= 19), card_pseudonym(found, key))
-            .when(whole(r"AKIA[A-Z0-9]{16}|[0-9a-f]{16,64}"), credential_pseudonym(found, key))
+            .when(whole(r"AKIA[A-Z0-9]{16}|[0-9A-Fa-f]{16,64}"), credential_pseudonym(found, key))
             .otherwise(found))
 
 

@@ -143,6 +143,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert null is None and empty == ""
 
 
+def test_credentials_in_either_case(spark):
+    secret = "9233a8ec01b7d4f59233a8ec01b7d4f5"  # made up for the test
+    texts = [f'token = "{secret}"', f'TOKEN = "{secret.upper()}"', f"Password={secret.upper()} x", f"SECRET={secret}"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    low, high, name, mixed = (r[0] for r in df.select(pseudonyms.pseudonymised(F.col("text"), "k")).collect())
+    new = low[9:-1]
+    assert re.fullmatch("[0-9a-f]{32}", new) and new != secret
+    assert (high, name, mixed) == (f'TOKEN = "{new.upper()}"', f"Password={new.upper()} x", f"SECRET={new}")
+
+
 def test_permutation_has_no_collisions(spark):
     pairs = spark.range(600).select(pseudonyms.permuted(F.floor(F.col("id") / 40), F.col("id") % 40, 15, 40, "k", "t").alias("p"))
     assert pairs.distinct().count() == 600 and pairs.where("p.a >= 15 or p.b >= 40").count() == 0
