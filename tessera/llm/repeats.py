@@ -10,7 +10,9 @@ Equal pieces are counted, not compared: they are repeats as a whole and one of t
 all. Different pieces that meet are put into a suffix array with its table of common prefixes. A
 stack scan finds the intervals of the common-prefix tree, that is, all groups of places that share
 a string, and keeps those whose left neighbours differ: the maximal repeats. The others are parts
-of longer ones.
+of longer ones. Where too many different pieces meet for one task (around a passage that many
+documents share), their starts are dealt out again, each by the hash of its ``LENGTH`` bytes, and
+counted.
 
 A NULL text is empty. Repeated rows are documents of their own, so they repeat each other.
 Documents are known by 64-bit hashes of their id and text while the work lasts.
@@ -33,6 +35,8 @@ LENGTH = 200
 SEED = 24
 #: Starts in a piece at most; longer runs (a text of one letter) are cut.
 STARTS = 256
+#: Different pieces of one key that are compared in one suffix array at most.
+GROUP = 2000
 PIECE = "key long, whole long, d long, start int, starts int"
 
 
@@ -227,13 +231,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     equal = met.join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"], "left_semi").select(
         "d", F.col("start").alias("first"), (F.col("start") + F.col("starts") + LENGTH - 1).alias("end"))
 
-    several = kinds.groupBy("key").count().where("count > 1").select("key")
-    looked_at = kinds.join(several, "key").select("one.d", F.struct("key", "n", "one.start", "one.starts").alias("p"))
-    wanted = looked_at.groupBy("d").agg(F.collect_list("p").alias("p"))
+    several = kinds.groupBy("key").count().where("count > 1")
 
-    text = F.col("text").cast("binary")
-    rows = docs.join(wanted, "d").select("d", text.alias("text"), F.inline("p")).select(
-        "key", "d", "n", "start", "starts", F.substring("text", F.col("start") + 1, F.col("starts") + LENGTH - 1).alias("piece"))
+    def with_bytes(keys: DataFrame) -> DataFrame:
+        looked_at = kinds.join(keys.select("key"), "key").select("one.d", F.struct("key", "n", "one.start", "one.starts").alias("p"))
+        wanted = looked_at.groupBy("d").agg(F.collect_list("p").alias("p"))
+        return docs.join(wanted, "d").select("d", F.col("text").cast("binary").alias("text"), F.inline("p")).select(
+            "key", "d", "n", "start", "starts", F.substring("text", F.col("start") + 1, F.col("starts") + LENGTH - 1).alias("piece"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
@@ -245,8 +249,30 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(d, pa.int64()), pa.array(first, pa.int32()), pa.array(end, pa.int32())],
                                              names=["d", "first", "end"])
 
-    parts = rows.repartition("key").sortWithinPartitions("key")
-    return equal.union(parts.mapInArrow(compare, "d long, first int, end int"))
+    parts = with_bytes(several.where(F.col("count") <= GROUP)).repartition("key").sortWithinPartitions("key")
+    found = equal.union(parts.mapInArrow(compare, "d long, first int, end int"))
+    large = several.where(F.col("count") > GROUP)
+    return found.union(repeated_starts(with_bytes(large))) if large.take(1) else found
+
+
+def repeated_starts(rows: DataFrame) -> DataFrame:
+    """``d, first, end`` of the strings of ``LENGTH`` bytes that start at several places of some pieces."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            d, n, start, starts = (batch.column(i).to_numpy() for i in range(4))
+            texts = batch.column(4).to_pylist()
+            offsets = np.cumsum([0, *(len(x) for x in texts)])[:-1]
+            row = np.repeat(np.arange(len(texts)), starts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
+            at = offsets[row] + place
+            h = SpanHash(np.frombuffer(b"".join(texts), np.uint8))(at, at + LENGTH)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(h.view(np.int64)), pa.array(d[row]), pa.array((start[row] + place).astype(np.int32)), pa.array(n[row])],
+                names=["h", "d", "first", "n"])
+
+    starts = rows.select("d", "n", "start", "starts", "piece").mapInArrow(run, "h long, d long, first int, n long").checkpoint()
+    again = starts.groupBy("h").count().where("count > 1").select("h")
+    return starts.where("n = 1").join(again, "h", "left_semi").select("d", "first", (F.col("first") + LENGTH).alias("end"))
 
 
 def whole_keys(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.Table]:

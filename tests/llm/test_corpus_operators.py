@@ -45,7 +45,9 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_repeated_strings_match_brute_force(docs, rows):
+@pytest.mark.parametrize("group", [1, 2000])
+def test_repeated_strings_match_brute_force(docs, rows, monkeypatch, group):
+    monkeypatch.setattr(repeats, "GROUP", group)
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     starts = Counter(b[i:i + 200] for _, b in texts for i in range(len(b) - 199))
     want = []
