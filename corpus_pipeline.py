@@ -33,10 +33,14 @@ def _free(docs: DataFrame, name: str) -> str:
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language cannot be told and names the language where it is missing.
 
-    NULL, empty and letterless texts go. A language that is given stays as it is.
+    NULL, empty and letterless texts go. A language that is given stays as it is. Where no document
+    has one, there is nothing to learn from, and all texts with letters stay without a language.
     """
+    trees = language.train(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     names = _free(docs, "told_language"), _free(docs, "told_score")
-    told = language.predicted(docs, language.train(docs), names)
+    told = language.predicted(docs, trees, names)
     kept = told.where((F.col(names[0]) != language.UNKNOWN) & (F.col(names[1]) >= 0.5))
     return kept.withColumn("lang", F.coalesce("lang", names[0])).select(docs.columns)
 

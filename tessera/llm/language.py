@@ -7,7 +7,7 @@ code length of a byte depends on the last four bytes only, and all of them are t
 The language whose model gives a text the shortest code wins.
 
 The models learn from a bounded random sample (``sample_bytes`` of text for each language, in
-expectation, as whole texts); every text is then scored in full. A NULL text or one without any
+expectation, as chunks of distinct texts, and one chunk at least); every text is then scored in full. A NULL text or one without any
 letter gets ``und`` and the score 0.
 """
 
@@ -27,6 +27,8 @@ from tessera.sources.tables import load_table
 
 ORDER = 3
 UNKNOWN = "und"
+#: Characters in a chunk of training text.
+CHUNK = 4000
 
 
 class ContextTrees:
@@ -108,18 +110,23 @@ class ContextTrees:
 
 
 def train(labelled: DataFrame, sample_bytes: int = 400_000) -> ContextTrees:
-    """Trains on ``text, lang`` rows; at most about ``sample_bytes`` of text for each language."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in
-             labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect() if r["n"]}
-    texts: dict[str, list[bytes]] = {k: [] for k in sorted(sizes)}
+    """Trains on ``text, lang`` rows; about ``sample_bytes`` of text for each language at most."""
+    rows = labelled.where("text <> '' and lang is not null").select("text", "lang", F.xxhash64("text").alias("h"))
+    parts = F.sequence(F.lit(0), F.floor((F.char_length("text") - 1) / CHUNK).cast("int"))
+    # a hash of the text, not a random number, so that reruns learn the same and copies count once
+    draw = lambda i: F.pmod(F.xxhash64(F.col("h"), i), F.lit(1 << 30))
+    distinct = rows.select("lang", "h", F.octet_length("text").alias("n"), F.array_min(F.transform(parts, draw)).alias("least")).distinct()
+    sizes = distinct.groupBy("lang").agg(F.sum("n").alias("n"), F.min("least").alias("least")).collect()
+    texts: dict[str, list[bytes]] = {k: [] for k in sorted(r["lang"] for r in sizes)}
     if sizes:
-        share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_bytes / n))))
-        # a hash of the text, not a random number, so that reruns learn the same
-        chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-        for r in labelled.where(chosen).collect():
+        # the chunk with the least draw is always among the chosen ones
+        bound = F.create_map(*(F.lit(x) for r in sizes for x in (
+            r["lang"], max(int(min(1.0, sample_bytes / r["n"]) * (1 << 30)), r["least"] + 1))))
+        chosen = rows.withColumn("bound", bound[F.col("lang")]).select(
+            "lang", "h", "text", F.explode(F.filter(parts, lambda i: draw(i) < F.col("bound"))).alias("i"))
+        for r in chosen.select("lang", "h", "i", F.substr("text", F.col("i") * CHUNK + 1, F.lit(CHUNK)).alias("text")).distinct().collect():
             texts[r["lang"]].append(r["text"].encode("utf-8", "replace"))
-    return ContextTrees([k for k, v in texts.items() if any(v)], texts)
+    return ContextTrees(list(texts), texts)
 
 
 def is_held_out():

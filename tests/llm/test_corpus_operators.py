@@ -179,6 +179,19 @@ def test_language_models_on_held_out_texts(spark):
     assert all(r.lang_pred == "und" and r.score == 0 for r in told if r.doc_id >= 400)
 
 
+def test_languages_of_long_or_copied_texts_are_learned(spark):
+    rng = random.Random(9)
+    long, copied = words(rng, 30_000, "abcdefgh"), words(rng, 300, "efghijkl")
+    df = spark.createDataFrame([(long, "xx"), *[(copied, "yy")] * 300], "text string, lang string")
+    assert language.train(df, sample_bytes=5000).languages == ["xx", "yy"]
+
+
+def test_texts_stay_where_no_language_is_given(spark, docs):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, bare, "")
+    assert kept.count() == docs.where(F.col("text").rlike("[A-Za-z]")).count() > 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é</p>" * 200
     pages = [(1, "http://a.example/x", page), (2, "http://a.example/y", page), (3, None, None), (4, "http://b.example", "s"), (5, "x\r\ny", "s")]
