@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import struct
 import uuid
@@ -40,45 +41,69 @@ from tessera.sources.workspace import checkpoint_root
 
 FOOTER = "<QQQQB32s"
 INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "u1"), ("offset", "<u8"), ("packed", "<u4"), ("n_tokens", "<u8")])
-#: A word's ids are kept for its next occurrence, for so many words at most in a task.
-KNOWN_WORDS = 500_000
-
-
-@functools.lru_cache(1)
-def _loaded(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return Tokenizer.from_str(definition)
+#: A word's ids are kept for its next occurrence; a process keeps at most about three times so many.
+KNOWN_WORDS = 200_000
+#: After a word, each of these is a token of its own.
+MARKS = (".", ",", "!", "?")
 
 
 class Encoder:
     """Serialized ids of texts under a tokenizer given as JSON.
 
-    Tokenizers that drop white space give a text the ids of its words in a row. For these, each
-    different word is encoded once only.
+    Tokenizers that drop white space and mark the ends of words give a text the ids of its words in a row.
+    For these, each different word is encoded once only, and many new words in one call.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _loaded(definition)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-        a, b, both = self._ids(["a", "b", " a b\nb "])
-        self.by_words = both == a + b + b
+        self.older: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        a, b, stop, both = self._ids(["a", "b", ".", " a b.\nb "])
+        self.by_words = bool(suffix) and both == a + b + stop + b
+        if self.by_words:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.type).tobytes() for x in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Encodes new words: those of letters only, one word to the tokenizer each, in one text."""
+        stems = {w: w[:-1] for w in words if w[-1:] in MARKS and w[:-1].isalpha()}
+        plain = [w for w in words.union(stems.values()) if w.isalpha()]
+        data = self._ids([" ".join(plain)])[0]
+        cuts = [0, *((np.flatnonzero(self.ends[np.frombuffer(data, self.type)]) + 1) * self.type.itemsize).tolist()]
+        if len(cuts) == len(plain) + 1:
+            self.known.update(zip(plain, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+            marks = dict(zip(MARKS, self._ids(list(MARKS)), strict=True))
+            self.known.update((w, self.known[stem] + marks[w[-1]]) for w, stem in stems.items())
+        rest = list(words.difference(self.known))
+        self.known.update(zip(rest, self._ids(rest), strict=True))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_words:
             return self._ids(texts)
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, self._ids(new), strict=True))
+        if len(self.known) > KNOWN_WORDS:  # words that do not occur again are forgotten
+            self.known, self.older = {}, self.known
+        new = set().union(*words).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        self._learn(new - again)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@functools.lru_cache(1)
+def encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a Python process, so that words stay known."""
+    return Encoder(definition)
+
+
 class Format(NamedTuple):
     """What the tasks that write a folder share."""
 
@@ -121,7 +146,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_
     shards = max((n_bytes or 0) // shard_bytes + 1, spark.sparkContext.defaultParallelism)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(form.tokenizer)
+        encode = encoder(form.tokenizer)
         end = np.array([form.end_id], encode.type).tobytes()
         pack = zstandard.ZstdCompressor(level=form.level, dict_data=_dictionary(form.dictionary)).compress
         index, at = [], 0
@@ -204,5 +229,5 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         definition = file.read()
     path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(load_table(spark, data_dir, "documents"), path, definition, end_id=2)
-    found = read_tokens(spark, path).join(shard_starts(spark, path), "shard")
-    return found.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    found = read_tokens(spark, path).select("shard", "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return found.join(shard_starts(spark, path), "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
