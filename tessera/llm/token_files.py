@@ -42,7 +42,7 @@ from tessera.sources.workspace import checkpoint_root
 FOOTER = "<QQQQB32s"
 INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "u1"), ("offset", "<u8"), ("packed", "<u4"), ("n_tokens", "<u8")])
 #: A word's ids are kept for its next occurrence; a process keeps at most about three times so many.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 60_000
 #: After a word, each of these is a token of its own.
 MARKS = (".", ",", "!", "?")
 
@@ -132,7 +132,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, n_docs: int, samples: int
         return b"".join(ids)[:size]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_bytes: int = 64 << 20) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_bytes: int = 24 << 20) -> None:
     """Writes the ids of every text, and ``end_id`` after each, into the new folder ``path``.
 
     ``docs`` has ``doc_id`` and ``text``; ``tokenizer`` is a tokenizer's definition as JSON. A shard
