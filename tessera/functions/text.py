@@ -21,6 +21,12 @@ def strip_cr(c) -> Column:
     return F.regexp_replace(as_col(c), r"\r\z", "")
 
 
+def utc_date(timestamp) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone is."""
+    days = F.floor(F.unix_micros(as_col(timestamp)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def split_fields(c) -> Column:
     """Splits a line at every comma, ignoring quotes, and drops all trailing empty fields.
 

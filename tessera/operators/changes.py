@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import number_rows
@@ -149,3 +149,45 @@ def merge_change_log(table: DataFrame, changes: DataFrame, key: str, columns: Se
         *[F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v")).otherwise(F.col(c)).alias(c)
           for c in columns],
         created_col)
+
+
+def change_log_cells(table: DataFrame, changes: DataFrame, key: str, qualifiers: dict[str, str],
+                     created_col: str, family: str = "info", changed_col: str = "changed_at") -> DataFrame:
+    """Replays a table and its change log into versioned cells, keeping every version written.
+
+    ``qualifiers`` names each column's cell. A row writes its non-NULL columns when it is created, an update
+    those in ``set_columns``, each at the change's time in milliseconds; a later change replaces a value of
+    the same version. An update to NULL removes all versions of the cell that are there by then, a delete the
+    whole row for good, since keys are never used again. Duplicate deliveries count once.
+
+    So of a living row's writes, those after the cell's last NULL remain, and of each version the last.
+    Both are found by aggregation, which combines a hot key's changes before the shuffle.
+    """
+    columns = list(qualifiers)
+    log = changes.dropDuplicates(["change_id"])
+    start_key = F.coalesce(table.select(F.max(key)).scalar(), F.lit(0))
+    existing = table.select(key, *columns, F.col(created_col).alias("at"), F.lit(_BEFORE_ALL).alias("batch_no"),
+                            F.lit(_BEFORE_ALL).cast("bigint").alias("change_id"))
+    ranked = number_rows(log.where(F.col("op") == "insert"), ["batch_no", "change_id"], name="_rank")
+    inserted = ranked.select((start_key + F.col("_rank")).alias(key), *columns, F.col(changed_col).alias("at"), "batch_no", "change_id")
+    changed = log.where(F.col("op").isin("update", "delete") & F.col(key).isNotNull())
+    born = inserted.select(F.col(key), F.col("batch_no").alias("_cb"), F.col("change_id").alias("_cc"))
+    of_new = (changed.where(F.col(key) > start_key).join(born, key)
+              .where(_after(F.col("batch_no"), F.col("change_id"), F.col("_cb"), F.col("_cc"))).drop("_cb", "_cc"))
+    effective = changed.where(F.col(key) <= start_key).unionByName(of_new)
+
+    created = existing.unionByName(inserted).withColumn("set_columns", F.array_compact(F.array(
+        *(F.when(F.col(c).isNotNull(), F.lit(c)) for c in columns))))
+    updates = effective.where(F.col("op") == "update").select(*columns, key, F.col(changed_col).alias("at"), "batch_no", "change_id", "set_columns")
+    alive = created.select(key).join(effective.where(F.col("op") == "delete").select(key).distinct(), key, "left_anti")
+    written = created.unionByName(updates).select(
+        key, F.unix_millis("at").alias("version"), _order("batch_no", "change_id").alias("order"),
+        F.explode(F.filter(F.array(*(F.struct(F.lit(c).alias("column"), F.lit(q).alias("qualifier"), F.col(c).alias("value"))
+                                     for c, q in qualifiers.items())), lambda cell: F.array_contains("set_columns", cell["column"]))).alias("cell"))
+    last = (written.groupBy(key, "cell.qualifier", "version").agg(
+        F.max_by(F.struct("cell.value"), "order").alias("last"), F.max("order").alias("order"),
+        F.max(F.when(F.col("cell.value").isNull(), F.col("order"))).alias("cleared")))
+    cell = Window.partitionBy(key, "qualifier")
+    kept = last.withColumn("cleared", F.max("cleared").over(cell)).where(F.col("cleared").isNull() | (F.col("order") > F.col("cleared")))
+    return kept.join(alive, key, "left_semi").select(
+        F.col(key).cast("string").alias("row_key"), F.lit(family).alias("family"), "qualifier", "version", F.col("last.value").alias("value"))

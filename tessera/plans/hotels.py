@@ -18,6 +18,7 @@ from tessera.functions.numbers import (
     truncate_decimals,
     whole_number,
 )
+from tessera.functions.text import trim_ws
 from tessera.operators.aggregates import number_rows, with_group_totals
 from tessera.operators.cleaning import is_missing, missing_count, missing_profile
 from tessera.sources.catalog import save_table
@@ -327,3 +328,24 @@ def hotel_rooms_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("department", "star").agg(
         F.count(F.lit(1)).alias("hotel_rows"), F.count_distinct("hotel").alias("hotels"),
         F.sum(whole_number("rooms")).alias("rooms"))
+
+
+FUNNEL_COUNTS = ["total_orders", "stayed_orders", "direct_orders", "direct_refusals"]
+
+
+def hotel_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, stays, direct orders and refusals per city, per province and in all, with their rates.
+
+    Rows count once per export number, and only if all four counts are digits. The three levels come
+    from one pass; rates are those of the sums, NULL where the divisor is 0.
+    """
+    rows = one_per_seq(hotel_stats(spark, data_dir).select("seq", "province", "city", *FUNNEL_COUNTS))
+    counts = {c: F.when(trim_ws(c).rlike(r"^[0-9]+\z"), trim_ws(c).try_cast("bigint")) for c in FUNNEL_COUNTS}
+    valid = rows.withColumns(counts).na.drop(subset=FUNNEL_COUNTS)
+    sums = valid.rollup("province", "city").agg(
+        F.grouping_id().alias("id"), F.count(F.lit(1)).alias("hotels"), *(F.sum(c).alias(c) for c in FUNNEL_COUNTS))
+    level = F.when(F.col("id") == 0, "city").when(F.col("id") == 1, "province").otherwise("all")
+    rates = {"stay_rate": ("stayed_orders", "total_orders"), "direct_share": ("direct_orders", "total_orders"),
+             "refusal_rate": ("direct_refusals", "direct_orders")}
+    return sums.select(level.alias("level"), "province", "city", "hotels", *FUNNEL_COUNTS,
+                       *(F.try_divide(F.col(a).cast("double"), F.col(b)).alias(name) for name, (a, b) in rates.items()))

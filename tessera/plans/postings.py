@@ -8,12 +8,14 @@ jobs that also write files put them under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import digit_runs, range_midpoint, truncate_decimals
 from tessera.functions.sql import register_sql_functions
-from tessera.functions.text import city_of, trim_ws
+from tessera.functions.text import city_of, trim_ws, utc_date
 from tessera.operators.cleaning import missing_count, missing_profile
 from tessera.sources.files import write_and_reload, write_csv
 from tessera.sources.sql import run_sql
@@ -104,7 +106,10 @@ def clean_job_posts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def top_education(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most frequent education requirements over all uncleaned postings."""
-    df = postings(spark, data_dir)
+    return education_ranking(postings(spark, data_dir), k)
+
+
+def education_ranking(df: DataFrame, k: int = 3) -> DataFrame:
     counts = df.groupBy(education_group().alias("education")).agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("count").desc(), F.col("education").asc()).limit(k)
 
@@ -116,7 +121,11 @@ def salary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     same input (its own scan of the salary column), so the plan stays lazy and nothing is
     collected.
     """
-    df = postings(spark, data_dir).select(
+    return education_salaries(postings(spark, data_dir))
+
+
+def education_salaries(posts: DataFrame) -> DataFrame:
+    df = posts.select(
         education_group().alias("education"), range_midpoint("salary").alias("mid"))
     mean = df.select(F.avg("mid")).scalar()
     filled = df.withColumn("mid", F.coalesce(F.col("mid"), mean))
@@ -176,8 +185,6 @@ def top_companies_per_city(spark: SparkSession, data_dir: str, k: int = 3) -> Da
     The per-city ranking filters ``row_number() <= k``, which Spark turns into a group limit
     applied before the shuffle as well, so no task sees all companies of a big city.
     """
-    from pyspark.sql import Window
-
     df = postings(spark, data_dir).select(city_of("location").alias("city"), "company", "post_id")
     counts = (df.where(F.col("city").isNotNull())
               .groupBy("city", "company").agg(F.count_distinct("post_id").alias("postings")))
@@ -263,8 +270,6 @@ def company_salary_ranking(spark: SparkSession, data_dir: str, k: int = 10,
                    .agg(F.count(F.lit(1)).alias("postings"), F.avg("mid").alias("avg_salary"))
                    .where(F.col("postings") >= min_postings))
     top = per_company.orderBy(F.col("avg_salary").desc(), F.col("company").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("avg_salary").desc(), F.col("company").asc())
     return top.select(F.row_number().over(w).alias("rank"), "company", "postings", "avg_salary")
 
@@ -339,3 +344,93 @@ def salary_by_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
     company size as posted; postings without a size form the NULL group."""
     register_sql_functions(spark)
     return run_sql(spark, SALARY_BY_COMPANY_SIZE, sized_postings=postings(spark, data_dir))
+
+
+CONTENT_COLUMNS = [c for c in JOB_COLUMNS if c not in ("post_id", "crawled_at")]
+
+
+def posting_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each posting's history: one row per period in which its crawls show the same content.
+
+    ``changed`` names the columns that differ from the period before. Of rows that contradict each other
+    at one crawl time, the smallest content counts. Content that returns after a change is a
+    new period. The history is written as a parquet table (replaced) and returned from there.
+    """
+    content = F.struct(*CONTENT_COLUMNS)
+    crawls = postings(spark, data_dir).groupBy("post_id", "crawled_at").agg(F.min(content).alias("now"))
+    in_time = Window.partitionBy("post_id").orderBy("crawled_at")
+    compared = crawls.withColumn("before", F.lag("now").over(in_time))
+    differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in CONTENT_COLUMNS]
+    first = F.col("before").isNull()
+    changed = F.when(first, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    flagged = compared.select("post_id", "crawled_at", "now", changed.alias("changed"), first.alias("first"))
+    version = F.count_if(F.col("first") | (F.size("changed") > 0)).over(in_time).cast("int")
+    periods = flagged.withColumn("version", version).groupBy("post_id", "version").agg(
+        F.min("crawled_at").alias("valid_from"), F.count(F.lit(1)).alias("crawls"),
+        F.min_by("changed", "crawled_at").alias("changed"), F.min_by("now", "crawled_at").alias("now"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("post_id").orderBy("version"))
+    history = periods.select("post_id", "version", "valid_from", valid_to.alias("valid_to"), "crawls", "changed", "now.*")
+    return write_and_reload(spark, history, out_dir or job_dir(spark, "posting_history", data_dir) + "/history")
+
+
+def monthly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and mean salary midpoint per city and UTC month, without gaps.
+
+    ``growth`` compares with the month before, ``avg_3_months`` is the mean over all postings of
+    three months. Months without postings appear between a city's first and last month.
+    """
+    month = F.trunc(utc_date("crawled_at"), "month")
+    mids = postings(spark, data_dir).select(city_of("location").alias("city"), month.alias("month"), range_midpoint("salary").alias("mid"))
+    sums = mids.where("city is not null and mid is not null").groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("mid").alias("total"))
+    span = F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))
+    calendar = sums.groupBy("city").agg(span.alias("months")).select("city", F.explode("months").alias("month"))
+    filled = calendar.join(sums, ["city", "month"], "left")
+    in_time = Window.partitionBy("city").orderBy("month")
+    quarter = in_time.rowsBetween(-2, 0)
+    average = F.col("total") / F.col("postings")
+    return filled.select(
+        "city", "month", F.coalesce("postings", F.lit(0)).alias("postings"), average.alias("avg_salary"),
+        F.try_divide(average, F.lag(average).over(in_time)).alias("growth"),
+        F.try_divide(F.sum("total").over(quarter), F.sum("postings").over(quarter)).alias("avg_3_months"))
+
+
+SKILLS = ("Java", "Spark", "Hadoop", "MySQL", "SQL", "Spring Boot", "Python")
+
+# One scan: every posting counts for '' (all postings) and for each skill that it asks for. Postings
+# that do not ask for a skill are all postings less those that do.
+SKILL_SALARIES = """
+    WITH asked AS (
+        SELECT post_id, sql_range_midpoint(salary) AS mid, explode(array_compact(array('', {asks}))) AS skill
+        FROM skill_postings),
+    sums AS (
+        SELECT skill, count(DISTINCT post_id) AS postings, count(mid) AS with_salary, sum(mid) AS total
+        FROM asked GROUP BY skill),
+    listed AS (
+        SELECT skill, coalesce(postings, 0) AS postings, coalesce(with_salary, 0) AS with_salary, total,
+               max(CASE WHEN skill = '' THEN with_salary END) OVER () AS all_with_salary,
+               max(CASE WHEN skill = '' THEN total END) OVER () AS all_total
+        FROM (SELECT explode(array('', {names})) AS skill) LEFT JOIN sums USING (skill))
+    SELECT skill, postings, with_salary, try_divide(total, with_salary) AS avg_salary,
+           try_divide(try_divide(total, with_salary),
+                      try_divide(all_total - total, all_with_salary - with_salary)) AS ratio
+    FROM listed WHERE skill <> ''
+"""
+
+
+def skill_salary_report(spark: SparkSession, data_dir: str, skills: tuple[str, ...] = SKILLS) -> DataFrame:
+    """Per skill, the postings asking for it and their mean midpoint, also relative to all others.
+
+    A skill is asked for where title or description have it as a word of its own: no ASCII letter or
+    digit next to it, in any case.
+    """
+    def text(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    asks = []
+    for skill in skills:
+        pattern = text(r"(?i)(?<![a-z0-9])" + re.escape(skill) + r"(?![a-z0-9])")
+        asks.append(f"CASE WHEN title RLIKE {pattern} OR description RLIKE {pattern} THEN {text(skill)} END")
+    register_sql_functions(spark)
+    query = SKILL_SALARIES.format(asks=", ".join(asks), names=", ".join(map(text, skills)))
+    return run_sql(spark, query, skill_postings=postings(spark, data_dir))

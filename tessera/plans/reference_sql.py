@@ -559,6 +559,81 @@ FROM {_CLEAN_HOTELS} WHERE {_ROOMS_PRESENT} GROUP BY department, star
 """
 
 
+_CONTENT = [c for c in JOB_COLUMNS if c not in ("post_id", "crawled_at")]
+POSTING_HISTORY = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id, crawled_at
+                               ORDER BY {", ".join(c + " NULLS FIRST" for c in _CONTENT)}) AS pick
+  FROM job_posts),
+crawls AS (
+  SELECT *, row_number() OVER w AS crawl, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in _CONTENT)}
+  FROM ranked WHERE pick = 1 WINDOW w AS (PARTITION BY post_id ORDER BY crawled_at)),
+compared AS (
+  SELECT *, CASE WHEN crawl = 1 THEN [] ELSE list_filter(
+    [{", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in _CONTENT)}],
+    lambda x: x IS NOT NULL) END AS changed
+  FROM crawls),
+starts AS (
+  SELECT * FROM compared WHERE crawl = 1 OR len(changed) > 0),
+sizes AS (SELECT post_id, count(*) AS n FROM compared GROUP BY post_id)
+SELECT post_id, CAST(row_number() OVER w AS INTEGER) AS version, crawled_at AS valid_from,
+       lead(crawled_at) OVER w AS valid_to, coalesce(lead(crawl) OVER w, n + 1) - crawl AS crawls, changed,
+       {", ".join(_CONTENT)}
+FROM starts JOIN sizes USING (post_id) WINDOW w AS (PARTITION BY post_id ORDER BY crawled_at)
+"""
+
+MONTHLY_SALARY_TREND = f"""
+WITH mids AS (
+  SELECT {_city("location")} AS city, CAST(date_trunc('month', crawled_at) AS DATE) AS month,
+         {_midpoint("salary")} AS mid
+  FROM job_posts),
+valid AS (SELECT * FROM mids WHERE city IS NOT NULL AND mid IS NOT NULL),
+calendar AS (
+  SELECT city, CAST(unnest(range(min(month), max(month) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM valid GROUP BY city),
+months AS (
+  SELECT c.city, c.month, count(v.mid) AS postings, avg(v.mid) AS avg_salary
+  FROM calendar c LEFT JOIN valid v USING (city, month) GROUP BY ALL)
+SELECT city, month, postings, avg_salary,
+       avg_salary / nullif((SELECT o.avg_salary FROM months o WHERE o.city = m.city
+                            AND o.month = m.month - INTERVAL 1 MONTH), 0) AS growth,
+       (SELECT avg(v.mid) FROM valid v WHERE v.city = m.city AND v.month <= m.month
+        AND v.month >= m.month - INTERVAL 2 MONTH) AS avg_3_months
+FROM months m
+"""
+
+_FUNNEL = ["total_orders", "stayed_orders", "direct_orders", "direct_refusals"]
+HOTEL_ORDER_FUNNEL = f"""
+WITH rows AS (
+  SELECT DISTINCT seq, province, city, {", ".join(f"{_trim(c)} AS {c}" for c in _FUNNEL)} FROM hotel_stats),
+valid AS (
+  SELECT province, city, {", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in _FUNNEL)} FROM rows
+  WHERE {" AND ".join(f"regexp_full_match({c}, '[0-9]+')" for c in _FUNNEL)}),
+levels AS (
+  SELECT 'city' AS level, province, city, * EXCLUDE (province, city) FROM valid
+  UNION ALL SELECT 'province', province, NULL, * EXCLUDE (province, city) FROM valid
+  UNION ALL SELECT 'all', NULL, NULL, * EXCLUDE (province, city) FROM valid)
+SELECT level, province, city, count(*) AS hotels, {", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _FUNNEL)},
+       sum(stayed_orders) / nullif(sum(total_orders), 0), sum(direct_orders) / nullif(sum(total_orders), 0),
+       sum(direct_refusals) / nullif(sum(direct_orders), 0)
+FROM levels GROUP BY level, province, city
+"""
+
+SKILL_SALARY_REPORT = f"""
+WITH skills AS (SELECT unnest(['Java', 'Spark', 'Hadoop', 'MySQL', 'SQL', 'Spring Boot', 'Python']) AS skill),
+posts AS (
+  SELECT post_id, {_midpoint("salary")} AS mid,
+         lower(concat(' ', title, chr(10), description, ' ')) AS words FROM job_posts),
+asked AS (
+  SELECT skill, post_id, mid, regexp_matches(words, '[^a-z0-9]' || lower(skill) || '[^a-z0-9]') AS asks
+  FROM skills, posts)
+SELECT skill, count(DISTINCT CASE WHEN asks THEN post_id END), count(CASE WHEN asks THEN mid END),
+       avg(CASE WHEN asks THEN mid END),
+       avg(CASE WHEN asks THEN mid END) / nullif(avg(CASE WHEN NOT asks THEN mid END), 0)
+FROM asked GROUP BY skill
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that plain SQL states fully."""
     return {
@@ -614,4 +689,8 @@ def reference_sql() -> dict[str, str]:
         "posting_missing_by_column": POSTING_MISSING_BY_COLUMN,
         "salary_by_experience": SALARY_BY_EXPERIENCE,
         "hotel_rooms_by_department": HOTEL_ROOMS_BY_DEPARTMENT,
+        "posting_history": POSTING_HISTORY,
+        "monthly_salary_trend": MONTHLY_SALARY_TREND,
+        "hotel_order_funnel": HOTEL_ORDER_FUNNEL,
+        "skill_salary_report": SKILL_SALARY_REPORT,
     }

@@ -28,6 +28,7 @@ SCHEMAS = {
         "industry STRING, description STRING, crawled_at TIMESTAMP"),
     "hotel_stats": ", ".join(f"{c} STRING" for c in HOTEL_COLUMNS),
     "hotel_lines": "file_name STRING, line_no BIGINT, line STRING",
+    "job_lines": "file_name STRING, line_no BIGINT, line STRING",
     "name_glossary": "source_name STRING, english STRING",
     "persons": "pid BIGINT, pname STRING, sex STRING, email STRING, created_at TIMESTAMP",
     "person_changes": (
