@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import checkpoint_root
+
 # CSV dialect of the exports: ',' separated, '"' quoted with doubled quotes inside, no trimming,
 # an empty field read as NULL; timestamps keep their microseconds and UTC offset.
 CSV_OPTIONS = {
@@ -22,9 +24,30 @@ def all_text_schema(columns) -> str:
     return ", ".join(f"`{c}` STRING" for c in columns)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line (``value``), header lines included."""
-    return spark.read.text(path)
+def number_lines(lines: DataFrame, name: str = "line_no") -> DataFrame:
+    """Numbers the rows of text files from 1 within each file, in however many pieces it is read.
+
+    ``lines`` comes from the text source and still has its ``_metadata``, which becomes the column ``file_path``.
+    A piece is read by one task and in order, so a line's number is its place in its piece plus
+    the lines of the file's earlier pieces. Only one row a piece is brought together for that.
+    """
+    checkpoint_root(lines.sparkSession)
+    columns = [c for c in lines.columns if c != "_metadata"]
+    read = lines.select(*columns, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_piece"),
+                        F.monotonically_increasing_id().alias("_at")).checkpoint()
+    pieces = read.groupBy("file_path", "_piece").agg(F.count(F.lit(1)).alias("_lines"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("file_path", "_piece", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    placed = read.join(offsets, ["file_path", "_piece"])
+    return placed.select("file_path", (F.col("_at") + F.col("_offset")).alias(name), *columns)
+
+
+def read_lines(spark: SparkSession, path: str, schema: str = "value STRING") -> DataFrame:
+    """One row per text line, header lines included: ``file_path, line_no, value``.
+
+    Lines end at a line feed, a carriage return or both. ``schema`` may name partition columns besides ``value``.
+    """
+    return number_lines(spark.read.schema(schema).text(path).select("*", "_metadata"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,

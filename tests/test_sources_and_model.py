@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
 from tessera.plans import hotels, persons, postings, salary_model
-from tessera.sources import read_csv
-from tessera.sources.jdbc import text_ranges
+from tessera.sources import read_csv, read_lines
+from tessera.sources.jdbc import DERBY_DRIVER, derby_url, even_ranges, key_ranges, read_jdbc, write_jdbc
 from tessera.sources.tables import JOB_COLUMNS, load_table
 
 
@@ -22,9 +25,9 @@ def test_read_person_table_in_parallel_ranges(spark, odd_dir, scratch):
 
 
 def test_text_ranges_use_the_quoting_of_the_database(spark):
-    assert text_ranges(spark, "jdbc:mysql://host/db", "seq", ["b'c"]) == [
+    assert key_ranges(spark, "jdbc:mysql://host/db", "seq", ["b'c"]) == [
         "`seq` IS NULL", "`seq` < 'b''c'", "`seq` >= 'b''c'"]
-    assert text_ranges(spark, "jdbc:derby:/db", "seq", []) == ['"seq" IS NULL', '"seq" IS NOT NULL']
+    assert key_ranges(spark, "jdbc:derby:/db", "seq", []) == ['"seq" IS NULL', '"seq" IS NOT NULL']
 
 
 def test_salary_by_company_size(spark, scratch):
@@ -92,3 +95,35 @@ def test_snapshot_store_versions_and_markers(spark, scratch):
     # recommitting a version (a replayed step) replaces it instead of adding another
     store.commit(spark.range(4), {"last_batch": 2}, version=1)
     assert store.latest()["version"] == 1 and store.read(1).count() == 4
+
+
+@pytest.mark.parametrize("text", [False, True])
+def test_ranges_hold_equally_many_rows(spark, scratch, text):
+    keys = [None, *range(99), 10**15]  # one key lies far away
+    rows = [(None if k is None else f"{k:016d}" if text else k,) for k in keys]
+    url, props = derby_url(f"{scratch}/db"), {"driver": DERBY_DRIVER}
+    write_jdbc(spark.createDataFrame(rows, f"k {'string' if text else 'long'}"), url, "t", props)
+    ranges = even_ranges(spark, url, "t", props, "k", 4, len(rows), text)
+    parts = read_jdbc(spark, url, "t", props, predicates=ranges).rdd.glom().map(lambda part: [r[0] for r in part]).collect()
+    assert len(parts) == 5 and max(map(len, parts)) <= 27
+    assert sorted((k for part in parts for k in part), key=str) == sorted((r[0] for r in rows), key=str)
+
+
+@pytest.mark.parametrize("piece", ["7", "64", "128m"])
+def test_lines_are_numbered_across_pieces_of_a_file(spark, scratch, piece):
+    texts = {"a": "one\n\ntwo\r\n\r\nthree\rfour\n\n", "b": "", "c": "x" * 100 + "\ny", "d": "\n".join(map(str, range(200)))}
+    os.makedirs(f"{scratch}/in")
+    for name, content in texts.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as file:
+            file.write(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    try:
+        found = sorted((r["file_path"][-1], r["line_no"], r["value"]) for r in read_lines(spark, f"{scratch}/in").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = []
+    for name, content in texts.items():
+        lines = re.split("\r\n|\r|\n", content)
+        want += [(name, i + 1, line) for i, line in enumerate(lines[:-1] if not lines[-1] else lines)]
+    assert found == sorted(want)
