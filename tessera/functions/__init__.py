@@ -5,10 +5,6 @@ from tessera.functions.json import (
     json_record,
     json_field,
     json_string_array,
-    parse_document,
-    variant_lenient_int,
-    variant_string_array,
-    variant_text,
 )
 from tessera.functions.names import normalize_name, normalize_name_col, quote_identifier
 from tessera.functions.numbers import (
@@ -37,9 +33,9 @@ from tessera.functions.xml import last_wins, property_entries, property_map, xml
 __all__ = [
     "city_of", "count_tokens", "csv_field_count", "decimal_number", "digit_runs",
     "extract_numbers", "is_json_object", "join_fields", "json_field", "json_record",
-    "json_string_array", "last_wins", "normalize_name", "normalize_name_col", "parse_document",
+    "json_string_array", "last_wins", "normalize_name", "normalize_name_col",
     "parse_rate", "percent_number", "property_entries", "property_map", "quote_identifier",
     "range_midpoint", "replace_when", "split_fields", "strip_cr", "to_number", "trim_ws",
-    "truncate_decimals", "variant_lenient_int", "variant_string_array", "variant_text",
+    "truncate_decimals",
     "whole_number", "xml_properties",
 ]

@@ -117,6 +117,24 @@ def test_json_fields(spark):
     assert one(spark, lambda c: json_field(c, "$.attribute.age"), "{bad") is None
     assert one(spark, json_string_array, '["a","b,c",""]') == ["a", "b,c", ""]
     assert one(spark, json_string_array, "[]") == []
+    for text in ('{"a":1}', '["a"', '["a"] x', "7", None):
+        assert one(spark, json_string_array, text) is None, text
+
+
+def test_json_values_as_written(spark):
+    from tessera.functions import json_record
+
+    array = r'["1.50", 1.50, -1e2, true, null, {"k": 1.0, "t": "x 2.0 \" 3.0"}, [1, 2.50]]'
+    want = ["1.50", "1.50", "-1e2", "true", None, r'{"k":1.0,"t":"x 2.0 \" 3.0"}', "[1,2.50]"]
+    assert one(spark, json_string_array, array) == want
+    register_sql_functions(spark)
+    assert spark.createDataFrame([(array,)], "s string").selectExpr("sql_json_string_array(s)").first()[0] == want
+    assert one(spark, lambda c: json_field(c, "$.a[1]"), '{"a":[1,2.50]}') == "2.50"
+    fields = {"name": "$.name", "age": "$.more.age:int", "size": "$.more.size:double"}
+    text = '{"name": "first", "more": {"age": 21, "size": 1.50}, "name": 1.50}'
+    assert tuple(one(spark, lambda c: json_record(c, fields), text)) == ("1.50", 21, 1.5)
+    assert tuple(one(spark, lambda c: json_record(c, fields), '{"more": {"age": 21.0}}')) == (None, None, None)
+    assert tuple(one(spark, lambda c: json_record(c, fields), '{"more": [1]}')) == (None, 0, None)
 
 
 def test_property_map_last_wins_and_untrimmed(spark):
