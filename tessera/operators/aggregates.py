@@ -120,3 +120,18 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)
             .drop("_part", "_local", "_offset"))
+
+
+def running_totals(df: DataFrame, order_by: str, amount: str, name: str = "before") -> DataFrame:
+    """Adds to each row the total of ``amount`` over all rows before it in ``order_by`` order.
+
+    Like :func:`number_rows`, it sums within range partitions and brings only their totals together.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum(amount).alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_offset") + F.coalesce(F.sum(amount).over(inside), F.lit(0))
+    return ranged.join(F.broadcast(offsets), "_part").withColumn(name, total).drop("_part", "_offset")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cells as ops
+from tessera.operators.aggregates import running_totals
 from tessera.sources.files import write_and_reload
 from tessera.sources.tables import load_table
 from tessera.sources.workspace import job_dir
@@ -117,3 +118,27 @@ def hot_row_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     w = Window.orderBy(F.col("versions").desc(), F.col("row_key").asc())
     return top.select(F.row_number().over(w).alias("rank"), "row_key", "versions", "cells",
                       (F.col("versions") / total).alias("share"))
+
+
+def split_cell_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None, regions: int = 16) -> DataFrame:
+    """Cuts the cell table at row keys into regions of about equally many versions, for bulk loading.
+
+    Each region's cells are written to a folder of their own, in byte order of the row keys. Returns
+    the regions with their limits, versions and row keys.
+    """
+    table = cell_versions(spark, data_dir)
+    keys = running_totals(table.groupBy("row_key").agg(F.count("*").alias("versions")), "row_key", "versions")
+    total = table.count()
+    cut = keys.groupBy(F.floor(F.col("before") * regions / max(total, 1)).alias("cut")).agg(
+        F.min("row_key").alias("first"), F.sum("versions").alias("versions"), F.count("*").alias("row_keys")).orderBy("cut").collect()
+    starts = [None, *(r["first"] for r in cut[1:])]
+    rows = [(i + 1, start, stop, r["versions"], r["row_keys"]) for i, (r, start, stop) in enumerate(zip(cut, starts, [*starts[1:], None], strict=True))] if cut else []
+
+    region = F.lit(1)
+    for i, start in enumerate(starts[1:], 2):
+        region = F.when(F.col("row_key") >= start, i).otherwise(region)
+    order = ["region", *SORT]
+    out = out_dir or job_dir(spark, "split_cell_regions", data_dir) + "/regions"
+    placed = table.withColumn("region", region).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.write.mode("overwrite").partitionBy("region").parquet(out)
+    return spark.createDataFrame(rows, "region int, start_key string, stop_key string, versions bigint, row_keys bigint")

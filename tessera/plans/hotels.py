@@ -23,6 +23,7 @@ from tessera.operators.aggregates import number_rows, with_group_totals
 from tessera.operators.cleaning import is_missing, missing_count, missing_profile
 from tessera.sources.catalog import save_table
 from tessera.sources.files import write_csv
+from tessera.sources.sql import run_sql
 from tessera.sources.tables import HOTEL_COLUMNS, load_table
 from tessera.sources.workspace import job_dir
 
@@ -349,3 +350,25 @@ def hotel_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
              "refusal_rate": ("direct_refusals", "direct_orders")}
     return sums.select(level.alias("level"), "province", "city", "hotels", *FUNNEL_COUNTS,
                        *(F.try_divide(F.col(a).cast("double"), F.col(b)).alias(name) for name, (a, b) in rates.items()))
+
+
+TOP_REFUSING_HOTELS = """
+    WITH counted AS (
+        SELECT province, city, hotel, sum(refusals) AS refusals FROM hotel_refusals
+        WHERE refusals IS NOT NULL GROUP BY province, city, hotel),
+    ranked AS (
+        SELECT *, CAST(row_number() OVER by_refusals AS INT) AS rank, sum(refusals) OVER by_refusals AS so_far,
+               sum(refusals) OVER (PARTITION BY province, city) AS total
+        FROM counted WHERE refusals > 0
+        WINDOW by_refusals AS (PARTITION BY province, city ORDER BY refusals DESC, hotel
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+    SELECT province, city, rank, hotel, refusals, so_far / total AS running_share
+    FROM ranked WHERE 5 * (so_far - refusals) < 4 * total
+"""
+
+
+def top_refusing_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each city, the fewest hotels that cause at least 80 % of its refused direct orders."""
+    rows = one_per_seq(hotel_stats(spark, data_dir).select("seq", "province", "city", "hotel", "direct_refusals"))
+    refusals = F.when(trim_ws("direct_refusals").rlike(r"^[0-9]+\z"), trim_ws("direct_refusals").try_cast("bigint"))
+    return run_sql(spark, TOP_REFUSING_HOTELS, hotel_refusals=rows.withColumn("refusals", refusals))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tessera.operators.cleaning import missing_count, missing_profile
 from tessera.sources.files import write_and_reload, write_csv
 from tessera.sources.sql import run_sql
 from tessera.sources.tables import JOB_COLUMNS, load_table
-from tessera.sources.workspace import job_dir
+from tessera.sources.workspace import checkpoint_root, job_dir
 
 NO_REQUIREMENT = "学历不限"  # the education group of postings that state none ("no requirement")
 REQUIRED_COLUMNS = ["location", "education", "benefits"]
@@ -434,3 +436,80 @@ def skill_salary_report(spark: SparkSession, data_dir: str, skills: tuple[str, .
     register_sql_functions(spark)
     query = SKILL_SALARIES.format(asks=", ".join(asks), names=", ".join(map(text, skills)))
     return run_sql(spark, query, skill_postings=postings(spark, data_dir))
+
+
+# One amount or two, each with a unit (the first may take the second's), then how often it is paid.
+_AMOUNT = r"([0-9]+(?:\.[0-9]+)?)"
+PAY = rf"^(?:{_AMOUNT}([kK万])?-)?{_AMOUNT}([kK万])(/年|·([0-9]+)薪)?\z"
+
+
+def standardize_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting row with its salary as a yearly range, whatever units the text uses.
+
+    ``k`` is a thousand and ``万`` ten thousand; amounts are monthly, paid 12 times or as often as
+    ``·N薪`` says, unless ``/年`` marks yearly pay. Text in any other form has no range.
+    """
+    text = trim_ws("salary")
+
+    def group(i: int):
+        found = F.regexp_extract(text, PAY, i)
+        return F.when(found != "", found)
+
+    def yearly(amount, unit):
+        factor = F.when(unit == "万", 10_000).otherwise(1000).cast("decimal(6,0)")
+        times = F.when(group(5) == "/年", 1).otherwise(F.coalesce(group(6).try_cast("int"), F.lit(12))).cast("decimal(10,0)")
+        return (amount.try_cast("decimal(18,6)") * factor * times).cast("double")
+
+    high = yearly(group(3), group(4))
+    low = F.coalesce(yearly(group(1), F.coalesce(group(2), group(4))), high)
+    return postings(spark, data_dir).select("post_id", "crawled_at", "salary", F.least(low, high).alias("annual_min"), F.greatest(low, high).alias("annual_max"))
+
+
+def benefit_combinations(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """Sets of benefits that at least ``percent`` of the postings with benefits offer together.
+
+    ``lift`` compares with how often they would meet by chance. The sets are found by Spark's parallel
+    FP-growth, which brings only the frequent single items to the driver.
+    """
+    items = F.explode(F.filter(F.split("benefits", r"(?U)[,，\s]+"), lambda x: x != ""))
+    offers = postings(spark, data_dir).select("post_id", items.alias("item")).groupBy("post_id").agg(F.collect_set("item").alias("items"))
+    checkpoint_root(spark)
+    offers = offers.checkpoint()
+    total = offers.count()
+    least = -(-total * percent // 100)  # a share would be rounded
+    found = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0) / max(total, 1)).fit(offers).freqItemsets
+    single = found.where("size(items) = 1").select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("alone"))
+    sets = found.where("size(items) > 1").select(F.array_join(F.array_sort("items"), ",").alias("benefits"), F.size("items").alias("items"), "freq", F.explode("items").alias("item"))
+    return sets.join(single, "item").groupBy("benefits", "items").agg(
+        F.first("freq").alias("postings"), (F.first("freq") / total).alias("share"),
+        (F.first("freq") / total / F.product("alone")).alias("lift"))
+
+
+def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each education, experience, company size and city adds to the midpoint, the others equal.
+
+    Least squares with a penalty of one on every squared effect. Spark counts how often two values meet; the
+    driver solves for the effects, so its work depends on the number of different values only.
+    """
+    factors = {"education": trim_ws("education"), "experience": trim_ws("experience"), "company_size": trim_ws("company_size"),
+               "city": F.substring_index(trim_ws("location"), "-", 1)}
+    values = F.array(*(F.struct(F.lit(f).alias("factor"), F.coalesce(c, F.lit("")).alias("value")) for f, c in factors.items()))
+    rows = postings(spark, data_dir).select(values.alias("levels"), range_midpoint("salary").alias("mid")).where("mid is not null")
+    alike = rows.groupBy("levels").agg(F.count("*").alias("n"), F.sum("mid").alias("total"))
+    checkpoint_root(spark)
+    alike = alike.checkpoint()
+    sums = alike.select(F.explode("levels").alias("level"), "n", "total").groupBy("level").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect()
+    pairs = alike.select(F.explode("levels").alias("a"), "levels", "n").select("a", F.explode("levels").alias("b"), "n").groupBy("a", "b").agg(F.sum("n").alias("n")).collect()
+    place = {tuple(r["level"]): i + 1 for i, r in enumerate(sums)}
+    counts, totals = np.eye(len(sums) + 1), np.zeros(len(sums) + 1)
+    for r in pairs:
+        counts[place[tuple(r["a"])], place[tuple(r["b"])]] += r["n"]
+    for i, r in enumerate(sums):
+        counts[0, i + 1] = counts[i + 1, 0] = r["n"]
+        totals[i + 1] = r["total"]
+    postings_all = sum(r["n"] for r in sums) // len(factors)
+    counts[0, 0], totals[0] = postings_all, totals.sum() / len(factors)
+    found = [] if not sums else np.linalg.solve(counts, totals).tolist()
+    out = [("base", "", postings_all, found[0])] if found else []
+    out += [(*r["level"], r["n"], effect) for r, effect in zip(sums, found[1:], strict=True)]
+    return spark.createDataFrame(out, "factor string, value string, postings bigint, effect double")

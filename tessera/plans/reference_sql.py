@@ -633,6 +633,52 @@ SELECT skill, count(DISTINCT CASE WHEN asks THEN post_id END), count(CASE WHEN a
 FROM asked GROUP BY skill
 """
 
+STANDARDIZE_SALARIES = rf"""
+WITH trimmed AS (SELECT post_id, crawled_at, salary, {_trim("salary")} AS s FROM job_posts),
+parts AS (
+  SELECT *, regexp_extract(s, '^(?:([0-9.]+)([kK万]?)-)?([0-9.]+)([kK万])(/年|·[0-9]+薪)?$',
+                           ['a', 'u', 'b', 'v', 'p']) AS m,
+         regexp_full_match(s, '([0-9]+(\.[0-9]+)?[kK万]?-)?[0-9]+(\.[0-9]+)?[kK万](/年|·[0-9]+薪)?') AS ok
+  FROM trimmed),
+yearly AS (
+  SELECT *, CASE WHEN m.p = '/年' THEN 1 ELSE coalesce(TRY_CAST(regexp_extract(m.p, '[0-9]+') AS INTEGER), 12) END AS n,
+         TRY_CAST(m.b AS DECIMAL(18, 6)) * CASE WHEN m.v = '万' THEN 10000 ELSE 1000 END AS b,
+         TRY_CAST(m.a AS DECIMAL(18, 6)) * CASE WHEN coalesce(nullif(m.u, ''), m.v) = '万' THEN 10000 ELSE 1000 END AS a
+  FROM parts)
+SELECT post_id, crawled_at, salary, CASE WHEN ok THEN CAST(n * least(coalesce(a, b), b) AS DOUBLE) END,
+       CASE WHEN ok THEN CAST(n * greatest(coalesce(a, b), b) AS DOUBLE) END
+FROM yearly
+"""
+
+TOP_REFUSING_HOTELS = f"""
+WITH rows AS (SELECT DISTINCT seq, province, city, hotel, {_trim("direct_refusals")} AS r FROM hotel_stats),
+hotels AS (
+  SELECT province, city, hotel, CAST(sum(CAST(r AS BIGINT)) AS BIGINT) AS refusals FROM rows
+  WHERE regexp_full_match(r, '[0-9]+') GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER w AS rank, sum(refusals) OVER w AS so_far,
+         sum(refusals) OVER (PARTITION BY province, city) AS total
+  FROM hotels WINDOW w AS (PARTITION BY province, city ORDER BY refusals DESC, hotel))
+SELECT province, city, CAST(rank AS INTEGER), hotel, refusals, so_far / total
+FROM ranked WHERE total > 0 AND (so_far - refusals) / total < 0.8
+"""
+
+MERGE_PERSON_STORES = """
+WITH newest AS (
+  SELECT row_key, family || ':' || qualifier AS cell, arg_max(value, version) AS value
+  FROM cell_versions GROUP BY ALL),
+wide AS (
+  SELECT row_key, max(value) FILTER (cell = 'info:name') AS n, max(value) FILTER (cell = 'info:sex') AS s,
+         max(value) FILTER (cell = 'info:email') AS e, max(value) FILTER (cell = 'info:city') AS city,
+         max(value) FILTER (cell = 'info:level') AS level, max(value) FILTER (cell = 'contact:phone') AS phone
+  FROM newest GROUP BY row_key)
+SELECT coalesce(row_key, CAST(pid AS VARCHAR)), CASE WHEN row_key IS NULL THEN 'table' WHEN pid IS NULL THEN 'cells' ELSE 'both' END,
+       coalesce(pname, n), coalesce(sex, s), coalesce(email, e), city, level, phone,
+       list_filter([CASE WHEN pname <> n THEN 'name' END, CASE WHEN sex <> s THEN 'sex' END,
+                    CASE WHEN email <> e THEN 'email' END], lambda x: x IS NOT NULL)
+FROM persons FULL JOIN wide ON row_key = CAST(pid AS VARCHAR)
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that plain SQL states fully."""
@@ -689,6 +735,9 @@ def reference_sql() -> dict[str, str]:
         "posting_missing_by_column": POSTING_MISSING_BY_COLUMN,
         "salary_by_experience": SALARY_BY_EXPERIENCE,
         "hotel_rooms_by_department": HOTEL_ROOMS_BY_DEPARTMENT,
+        "standardize_salaries": STANDARDIZE_SALARIES,
+        "top_refusing_hotels": TOP_REFUSING_HOTELS,
+        "merge_person_stores": MERGE_PERSON_STORES,
         "posting_history": POSTING_HISTORY,
         "monthly_salary_trend": MONTHLY_SALARY_TREND,
         "hotel_order_funnel": HOTEL_ORDER_FUNNEL,

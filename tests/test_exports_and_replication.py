@@ -6,16 +6,19 @@ The export lines, changes and profiles built in here are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import itertools
 import json
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tessera.operators.changes import change_log_cells
 from tessera.operators.records import assemble_records
-from tessera.plans import documents, job_exports
+from tessera.plans import cells, documents, job_exports, postings
 from tessera.sources.tables import JOB_COLUMNS, SCHEMAS
 
 
@@ -174,3 +177,52 @@ def test_hobbies_by_age_group(spark, which, request):
     want = [(group, rank + 1, hobby, n, members[group]) for group, counts in listed.items()
             for rank, (hobby, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0].encode()))[:3])]
     assert sorted(map(tuple, documents.hobbies_by_age_group(spark, data_dir).collect())) == sorted(want) and want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_benefit_combinations(spark, which, request):
+    data_dir = request.getfixturevalue(f"{which}_dir")
+    offers = defaultdict(set)
+    for r in spark.read.parquet(f"{data_dir}/job_posts.parquet").select("post_id", "benefits").collect():
+        offers[r["post_id"]] |= set(re.split(r"[,，\s]+", r["benefits"] or "")) - {""}
+    sets = [frozenset(x) for x in offers.values() if x]
+    counted = Counter(frozenset(c) for x in sets for n in range(1, len(x) + 1) for c in itertools.combinations(sorted(x), n))
+    want = {",".join(sorted(c)): (len(c), k, k / len(sets), k / len(sets) / math.prod(counted[frozenset([i])] / len(sets) for i in c))
+            for c, k in counted.items() if len(c) > 1 and 100 * k >= len(sets)}
+    found = {r["benefits"]: tuple(r)[1:] for r in postings.benefit_combinations(spark, data_dir).collect()}
+    assert found.keys() == want.keys() and want
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_salary_drivers(spark, which, request):
+    data_dir = request.getfixturevalue(f"{which}_dir")
+    rows, mids = [], []
+    for r in spark.read.parquet(f"{data_dir}/job_posts.parquet").collect():
+        if runs := re.findall("[0-9]+", r["salary"] or ""):
+            mids.append(sum(map(int, runs)) / len(runs) * 1000)
+            rows.append([("base", ""), *((c, (r[c] or "").strip()) for c in ("education", "experience", "company_size")),
+                         ("city", (r["location"] or "").strip().split("-")[0])])
+    levels = sorted({x for row in rows for x in row})
+    design = np.array([[level in row for level in levels] for row in rows], float)
+    penalty = np.diag([float(level[0] != "base") for level in levels])
+    effects = np.linalg.solve(design.T @ design + penalty, design.T @ np.array(mids))
+    found = {(r["factor"], r["value"]): (r["postings"], r["effect"]) for r in postings.salary_drivers(spark, data_dir).collect()}
+    assert found.keys() == set(levels)
+    for level, n, effect in zip(levels, design.sum(axis=0), effects, strict=True):
+        assert found[level] == (n, pytest.approx(effect, abs=0.01))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_split_cell_regions(spark, which, request, scratch):
+    data_dir = request.getfixturevalue(f"{which}_dir")
+    versions = Counter(r["row_key"].encode() for r in spark.read.parquet(f"{data_dir}/cell_versions.parquet").select("row_key").collect())
+    regions = cells.split_cell_regions(spark, data_dir, scratch).collect()
+    assert [r["region"] for r in regions] == list(range(1, len(regions) + 1)) and 1 < len(regions) <= 16
+    assert regions[0]["start_key"] is None and regions[-1]["stop_key"] is None
+    for r, after in zip(regions, [*regions[1:], None], strict=True):
+        assert after is None or r["stop_key"] == after["start_key"]
+        inside = [k for k in versions if (r["start_key"] or "").encode() <= k and (r["stop_key"] is None or k < r["stop_key"].encode())]
+        assert (r["row_keys"], r["versions"]) == (len(inside), sum(versions[k] for k in inside))
+        assert r["versions"] <= 1.2 * versions.total() / 16 + max(versions[k] for k in inside)
+        assert spark.read.parquet(f"{scratch}/region={r['region']}").count() == r["versions"]
