@@ -216,7 +216,11 @@ def shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``d, first, end``: byte ranges of documents (``d, text``) that lie in a repeat."""
+    """``d, first, end``: byte ranges of documents (``d, doc_id, text``) that lie in a repeat.
+
+    Texts are needed once more, to compare pieces, and again by the caller. All is left to one plan in which
+    every join takes the same columns of the documents, so Spark shuffles their texts only once.
+    """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             key, whole, row, start, count = pieces(*text_buffer(batch.column(1)))
@@ -225,7 +229,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                  pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
                 names=["key", "whole", "d", "start", "starts"])
 
-    met = (docs.mapInArrow(cut, PIECE).repartition("key").sortWithinPartitions("key")
+    met = (docs.select("d", "text").mapInArrow(cut, PIECE).repartition("key").sortWithinPartitions("key")
            .mapInArrow(shared_runs, PIECE).checkpoint())
     kinds = met.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("d", "start", "starts")).alias("one"))
     equal = met.join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"], "left_semi").select(
@@ -236,8 +240,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     def with_bytes(keys: DataFrame) -> DataFrame:
         looked_at = kinds.join(keys.select("key"), "key").select("one.d", F.struct("key", "n", "one.start", "one.starts").alias("p"))
         wanted = looked_at.groupBy("d").agg(F.collect_list("p").alias("p"))
-        return docs.join(wanted, "d").select("d", F.col("text").cast("binary").alias("text"), F.inline("p")).select(
-            "key", "d", "n", "start", "starts", F.substring("text", F.col("start") + 1, F.col("starts") + LENGTH - 1).alias("piece"))
+        return docs.join(wanted, "d").select("d", "doc_id", F.col("text").cast("binary").alias("text"), F.inline("p")).select(
+            "key", "d", "n", "start", "starts", F.substring("text", F.col("start") + 1, F.col("starts") + LENGTH - 1).alias("piece"), "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
@@ -251,8 +255,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     parts = with_bytes(several.where(F.col("count") <= GROUP)).repartition("key").sortWithinPartitions("key")
     found = equal.union(parts.mapInArrow(compare, "d long, first int, end int"))
-    large = several.where(F.col("count") > GROUP)
-    return found.union(repeated_starts(with_bytes(large))) if large.take(1) else found
+    return found.union(repeated_starts(with_bytes(several.where(F.col("count") > GROUP))))
 
 
 def repeated_starts(rows: DataFrame) -> DataFrame:
@@ -270,9 +273,10 @@ def repeated_starts(rows: DataFrame) -> DataFrame:
                 [pa.array(h.view(np.int64)), pa.array(d[row]), pa.array((start[row] + place).astype(np.int32)), pa.array(n[row])],
                 names=["h", "d", "first", "n"])
 
-    starts = rows.select("d", "n", "start", "starts", "piece").mapInArrow(run, "h long, d long, first int, n long").checkpoint()
-    again = starts.groupBy("h").count().where("count > 1").select("h")
-    return starts.where("n = 1").join(again, "h", "left_semi").select("d", "first", (F.col("first") + LENGTH).alias("end"))
+    form = "h long, d long, first int, n long"
+    starts = rows.select("d", "n", "start", "starts", "piece", "doc_id").mapInArrow(run, form)
+    again = starts.repartition("h").sortWithinPartitions("h").mapInArrow(shared_runs, form)
+    return again.where("n = 1").select("d", "first", (F.col("first") + LENGTH).alias("end"))
 
 
 def whole_keys(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.Table]:
@@ -299,7 +303,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes) of every document."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("d"))
-    ranges = repeated_ranges(texts.select("d", "text")).groupBy("d").agg(
+    ranges = repeated_ranges(texts).groupBy("d").agg(
         F.sort_array(F.collect_set(F.struct("first", "end"))).alias("r"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
