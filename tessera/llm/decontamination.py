@@ -6,9 +6,10 @@ Shared q-grams are counted in overlapping diagonal bands; only bands that reach
 aligned, within the band, to get the exact number of edits and the place. Nothing within the edit
 budget is missed.
 
-Letters A-Z compare without case and every blank equals a space. Items too short to be told from
-ordinary text (``least_bytes``) are not searched. A NULL text contains nothing; each repeated row
-gives findings of its own. The index of the benchmark is sent to the tasks in blocks of bounded
+Letters A-Z compare without case and every blank equals a space. Items under ``SHORT`` bytes, which with edits
+could not be told from ordinary text, count only as whole verbatim copies that begin and end with words;
+items under 8 bytes have no q-gram and are not searched. A NULL text contains nothing; each repeated row
+gives findings of its own. An empty table has no findings, and only ``doc_id`` and ``text`` are looked at. The index of the benchmark is sent to the tasks in blocks of bounded
 size, so a larger benchmark takes more passes, not more memory.
 """
 
@@ -27,6 +28,10 @@ from tessera.llm.arrays import BLANK, LOWER, slices, text_buffer
 from tessera.sources.tables import load_table
 
 Q = 8
+#: Items of fewer bytes have to be found without edits and at word boundaries.
+SHORT = 48
+#: Bytes of words: letters, digits and all of other scripts.
+WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 COMPARED = LOWER.copy()
 COMPARED[BLANK] = 0x20
 FOUND = "doc_id long, item_id long, start long, end long, edits int"
@@ -50,6 +55,7 @@ class Benchmark:
         self.length = np.diff(offsets)
         # short items get fewer edits, so that the bound stays at one q-gram or more
         self.budget = np.minimum((self.length * max_error).astype(np.int64), (self.length - Q) // Q)
+        self.budget[self.length < SHORT] = 0
         self.least = self.length - Q + 1 - self.budget * Q
         self.shift = np.ceil(np.log2(self.budget + 1)).astype(np.int64)
         codes = grams(self.raw)
@@ -111,10 +117,19 @@ class Benchmark:
         item, row = item[good], (band // bins // len(self.ids))[good]
         start = (band[good] % bins << self.shift[item]) - longest - self.budget[item]
         first, end, edits = self._align(text, offsets, row, item, start)
-        found = edits <= self.budget[item]
+        found = (edits <= self.budget[item]) & ((self.length[item] >= SHORT) | self._bounded(text, offsets, row, first, end))
         rows = np.unique(np.stack([row, item, first, end, edits])[:, found], axis=1)
         return tuple(rows)
 
+    @staticmethod
+    def _bounded(text: np.ndarray, offsets: np.ndarray, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether no word goes on across the first or last byte of the places found."""
+        def splits_word(at: np.ndarray) -> np.ndarray:
+            inside = (at > offsets[row]) & (at < offsets[row + 1])
+            return inside & WORD[text[np.clip(at - 1, 0, len(text) - 1)]] & WORD[text[np.clip(at, 0, len(text) - 1)]]
+
+        return ~splits_word(offsets[row] + first) & ~splits_word(offsets[row] + end)
+
     def _align(self, text: np.ndarray, offsets: np.ndarray, row: np.ndarray, item: np.ndarray,
                start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Aligns whole items within their bands, all candidates at once, one item byte a step.
@@ -148,13 +163,12 @@ class Benchmark:
         return start + best % unit, end, best // unit
 
 
-def benchmark_blocks(items: DataFrame, max_error: float = 0.1, least_bytes: int = 48,
-                     block_bytes: int = 16 << 20) -> Iterator[Benchmark]:
+def benchmark_blocks(items: DataFrame, max_error: float = 0.1, block_bytes: int = 16 << 20) -> Iterator[Benchmark]:
     """Indexes of the benchmark, each over about ``block_bytes`` of text.
 
     ``items`` has ``item_id, text``. Only one block at a time is on the driver.
     """
-    items = items.where(F.octet_length("text") >= least_bytes).select("item_id", "text")
+    items = items.where(F.octet_length("text") >= Q).select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(total / block_bytes)
     for k in range(blocks):
