@@ -24,14 +24,18 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d]|[/.-]\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+ABROAD = r"(?<![\w+])\+\d{1,3}[ .-]\d{2,5}[ .-]\d{7,8}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=(?i:password=|token = \"|token=|secret=))[0-9A-Fa-f]{16,64}(?![0-9A-Za-z])"
-FINDINGS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, CREDENTIAL])
+# After a telling name, any word of letters and digits is a credential.
+SECRET = r"(?<=(?i:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?)(?=[\w+/-]{0,63}\d)(?=[\w+/-]{0,63}[A-Za-z])[A-Za-z0-9_+/-]{8,64}(?![\w+/-])"
+FINDINGS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, ABROAD, CARD, CREDENTIAL, SECRET])
 
 #: Whoever holds the key can undo the pseudonyms. Use a secret one, and another for each release.
 KEY = "change me"
 ROUNDS = 8
-DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
+#: Ways to write a date; of two with the same mark the later one is tried first.
+DATE_FORMATS = ["MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd", "dd.MM.yyyy"]
 
 
 def code(key: str, *parts: Column | str) -> Column:
@@ -127,7 +131,7 @@ def address_pseudonym(found: Column, key: str) -> Column:
 def date_pseudonym(found: Column, key: str) -> Column:
     """Another day of the same century, written in the same way."""
     result = found
-    for mark, form in DATE_FORMATS.items():
+    for form in DATE_FORMATS:
         def valid(day: Column, form: str = form) -> Column:
             # 36524 = 92 * 397 days, or 36525 = 75 * 487 in a century that starts with a leap year
             century = F.floor(F.year(day) / 100) * 100
@@ -139,8 +143,9 @@ def date_pseudonym(found: Column, key: str) -> Column:
             return F.date_format(F.date_add(start, let(mixed, lambda m: (m["a"] * size + m["b"]).cast("int"))), form)
         day = F.try_to_timestamp(found, F.lit(form)).cast("date")
         # a real day reads back as the same text
+        mark = form.strip("yMd")[0]
         result = F.when(found.contains(mark), let(day, lambda d: F.when(
-            F.date_format(d, form) == found, valid(d)).otherwise(found))).otherwise(result)
+            F.date_format(d, form) == found, valid(d)).otherwise(result))).otherwise(result)
     return result
 
 
@@ -165,9 +170,9 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), address_pseudonym(found, key))
             .when(whole(DATE), date_pseudonym(found, key))
             .when(whole(SOCIAL), social_pseudonym(found, key))
-            .when(whole(PHONE), phone_pseudonym(found, key))
+            .when(whole(f"{PHONE}|{ABROAD}"), phone_pseudonym(found, key))
             .when(whole(r"\d(?:[ -]?\d){12,18}") & (F.length(F.regexp_replace(found, r"\D", "")) <= 19), card_pseudonym(found, key))
-            .when(whole(r"AKIA[A-Z0-9]{16}|[0-9A-Fa-f]{16,64}"), credential_pseudonym(found, key))
+            .when(whole(r"AKIA[A-Z0-9]{16}|[0-9A-Fa-f]{16,64}|(?=.*\d)(?=.*[A-Za-z])[A-Za-z0-9_+/-]{8,64}"), credential_pseudonym(found, key))
             .otherwise(found))
 
 
