@@ -105,6 +105,22 @@ def test_near_duplicates_around_the_threshold(spark, monkeypatch, boundary):
     check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), rows)
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_near_duplicates_in_a_large_group(spark, with_original):
+    """Copies of one text with more or fewer changes of their own, and texts that share a passage only."""
+    rng = random.Random(7)
+    original = words(rng, 120).split()
+    texts = [" ".join(original)] * with_original
+    for _ in range(250):
+        copy = list(original)
+        for _ in range(rng.randint(1, 6)):
+            copy[rng.randrange(len(copy))] = f"own{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    texts += [f"{words(rng, 60)} {' '.join(original[:70])}" for _ in range(50)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), rows)
+
+
 def test_meeting_sets_do_not_depend_on_batches():
     rng = random.Random(1)
     marks = {(k, s): rng.random() < 0.6 for k in range(20) for s in range(5)}
