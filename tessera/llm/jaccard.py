@@ -5,7 +5,7 @@ Two different sets of sizes about ``n`` that are similar enough must share one o
 one longer. Small (light) sets are found through all two-element subsets of the longer prefix:
 many keys, but hardly ever shared by chance. Large (heavy) sets, whose subsets would be too many,
 are found through the inverted lists of single prefix shingles. The size where one gets dearer
-than the other is computed from the sizes and from how often single shingles are shared.
+than the other is computed from all sizes and from how often small sets share a single shingle.
 
 Only components are asked for, so groups of near copies are not expanded into pairs: documents
 with equal sets are one node, every node is first compared with a few nodes that most of its keys
@@ -42,6 +42,8 @@ HUB_ORDERS = 8
 #: How often sets are left out that share too little with other components, before pairs are listed.
 PRUNING_ROUNDS = 2
 LATE_BITS = 22
+#: The sizes up to which sets may be light.
+LIGHT_SIZES = (0, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 
 
 def shingle_sets(column: pa.Array, late: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -75,6 +77,11 @@ def needed(n: int) -> int:
     return (3 * n + 3) // 4
 
 
+def prefix(n: int) -> int:
+    """How many single elements of a set of size ``n`` are keys."""
+    return n - needed(n) + 1
+
+
 def keys(ordered: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys under which a set, in the common order, meets every similar, different set.
 
@@ -84,7 +91,7 @@ def keys(ordered: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(ordered)
     if n < 3:  # such sets are similar to equal ones only
         return ordered[:0], np.zeros(0, np.int32)
-    single = ordered[:n - needed(n) + 1] & ~np.uint64(1)
+    single = ordered[:prefix(n)] & ~np.uint64(1)
     reach = (n - np.arange(len(single))).astype(np.int32)
     if n > boundary:
         return single, reach
@@ -113,18 +120,30 @@ def may_meet(n: str, r: str, m: str, q: str) -> str:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n, s`` (size and number of the set) of every document."""
+    """``doc_id, n, s`` (size and number of the set) of every document, and ``single``.
+
+    That has the single keys of sets which may be light, and is NULL for larger ones.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [(len(x), set_id(x)) for x in shingle_sets(batch.column(1))]
-            n, s = np.array(found, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(s)], names=["doc_id", "n", "s"])
+            sets = list(shingle_sets(batch.column(1)))
+            n, s = np.array([(len(x), set_id(x)) for x in sets], np.int64).reshape(-1, 2).T
+            single = [x[:prefix(len(x))].view(np.int64) if 3 <= len(x) <= LIGHT_SIZES[-1] else None for x in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(s), pa.array(single, pa.list_(pa.int64()))],
+                                             names=["doc_id", "n", "s", "single"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, s long, single array<long>")
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, s long")
+def _shared_part(sets: DataFrame) -> float:
+    """Which part of the single keys of all sets that may be light belongs to two sets or more."""
+    small = sets.where("single is not null").dropDuplicates(["s"])
+    found = small.select(F.explode("single").alias("t")).groupBy("t").count()
+    return found.agg(F.try_divide(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.sum("count"))).first()[0] or 0.0
 
 
-def _frequent(docs: DataFrame, total: int) -> tuple[np.ndarray, float]:
-    """Marks the shingles of two or more sampled texts; how many partners one has by chance.
+def _frequent(docs: DataFrame, total: int) -> np.ndarray:
+    """Marks the shingles of two or more sampled texts.
 
     At most about ``SAMPLE_DOCUMENTS`` texts are looked at and the marks have a fixed size.
     """
@@ -138,29 +157,27 @@ def _frequent(docs: DataFrame, total: int) -> tuple[np.ndarray, float]:
 
     counted = sample.mapInArrow(run, "t long").groupBy("t").count()
     slot = F.shiftrightunsigned("t", 64 - LATE_BITS).cast("int")
-    groups = counted.groupBy(F.when(F.col("count") > 1, slot).alias("slot")).agg(
-        F.sum("count").alias("n"), F.sum(F.when(F.col("count") == 2, 2).otherwise(0)).alias("twice")).toArrow()
     late = np.zeros(1 << LATE_BITS, bool)
-    late[groups["slot"].drop_null().to_numpy()] = True
-    return late, groups["twice"].to_numpy().sum() / max(groups["n"].to_numpy().sum(), 1) / share
+    late[counted.where("count > 1").select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    return late
 
 
 def boundary_size(sizes: list[tuple[int, int]], shared: float) -> int:
     """The largest light size: the one with the least total of keys and expected comparisons.
 
-    ``sizes`` lists how many sets have each size; ``shared`` is the expected number of chance
-    partners of a single shingle, each of which costs about as much as ten keys.
+    ``sizes`` lists how many sets have each size; ``shared`` is the part of single shingles that
+    other sets have too. Such a key is looked at again, which costs about as much as ten keys.
     """
     def cost(boundary: int) -> float:
         total = 0.0
         for n, count in sizes:
-            p = n - needed(n) + 1
+            p = n - needed(n) + 2
             if n <= boundary:
-                total += count * p * (p + 1) / 2
+                total += count * p * (p - 1) / 2
             if 4 * n > 3 * boundary:
-                total += count * p * (1 + 10 * shared)
+                total += count * prefix(n) * (1 + 10 * shared)
         return total
-    return min((0, 8, 12, 16, 24, 32, 48, 64, 96, 128), key=cost)
+    return min(LIGHT_SIZES, key=cost)
 
 
 def meeting_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,12 +344,12 @@ def components(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document."""
     spark = docs.sparkSession
     tables = Scratch(spark)
-    every = tables.save(_sets(docs))
+    sets = tables.save(_sets(docs))
+    every = sets.drop("single")
     nodes = tables.save(every.where("n > 0").groupBy("s").agg(F.min("doc_id").alias("first"), F.first("n").alias("n")))
     sizes = [tuple(r) for r in nodes.groupBy("n").count().collect()]
-    late, shared = _frequent(docs, sum(c for _, c in sizes))
-    boundary = boundary_size(sizes, shared)
-    shared_keys = tables.save(_shared_keys(docs, late, boundary))
+    boundary = boundary_size(sizes, _shared_part(sets))
+    shared_keys = tables.save(_shared_keys(docs, _frequent(docs, sum(c for _, c in sizes)), boundary))
 
     # In the first round each set tries the set that shares most of its keys with others. In a group
     # of near copies that is one with few changes of its own, which most others are similar to. The

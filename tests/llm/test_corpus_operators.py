@@ -121,6 +121,18 @@ def test_near_duplicates_in_a_large_group(spark, with_original):
     check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), rows)
 
 
+def test_shared_keys_of_small_sets_are_counted_in_all_texts(spark):
+    rng = random.Random(4)
+    passages = [words(rng, 30) for _ in range(50)]
+    texts = [text for p in passages for text in (p, p, f"{p} more")] + [words(rng, 30) for _ in range(70)] + [None, "one", words(rng, 900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = Counter()
+    for shingles in {tuple(x) for x in jaccard.shingle_sets(pa.array(texts)) if 3 <= len(x) <= 128}:
+        found.update(shingles[:jaccard.prefix(len(shingles))])
+    want = sum(n for n in found.values() if n > 1) / found.total()
+    assert 0 < want < 1 and jaccard._shared_part(jaccard._sets(docs)) == pytest.approx(want)
+
+
 def test_meeting_sets_do_not_depend_on_batches():
     rng = random.Random(1)
     marks = {(k, s): rng.random() < 0.6 for k in range(20) for s in range(5)}
