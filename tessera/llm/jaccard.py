@@ -11,8 +11,6 @@ Only components are asked for, so groups of near copies are not expanded into pa
 with equal sets are one node, every node is first compared with a few nodes that most of its keys
 point to, and only nodes that still share three quarters of their elements with other components
 are compared further, so neither common passages nor large groups are listed as pairs.
-Shingles that are frequent in a bounded sample come last in the common order, which keeps
-passages that many documents share out of the prefixes; the order affects speed, not results.
 
 A text without words has an empty set and links with nothing. Rows with the same text or the same
 ``doc_id`` are rows of their own. Sets are known by 64-bit hashes.
@@ -33,7 +31,6 @@ from tessera.llm.scratch import Scratch
 from tessera.sources.tables import load_table
 
 WIDTH = 5
-SAMPLE_DOCUMENTS = 20_000
 #: Document numbers (16 bytes each) that may be broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Rounds in which sets try partners before pairs are listed, and the partners in each.
@@ -41,23 +38,17 @@ HUB_ROUNDS = 2
 HUB_ORDERS = 8
 #: How often sets are left out that share too little with other components, before pairs are listed.
 PRUNING_ROUNDS = 2
-LATE_BITS = 22
 #: The sizes up to which sets may be light.
 LIGHT_SIZES = (0, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 
 
-def shingle_sets(column: pa.Array, late: np.ndarray | None = None) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of every text of a column.
-
-    ``late`` marks shingles, by the first bits of their hashes, that are to sort after all others.
-    """
+def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of every text of a column."""
     raw, offsets = text_buffer(column)
     raw = LOWER[raw]
     starts, ends, row = words(raw, offsets)
     hashes = SpanHash(raw)(starts, ends)
     runs = sequence_hash(hashes, WIDTH)
-    if late is not None:
-        runs = (runs >> np.uint64(1)) | (late[runs >> np.uint64(64 - LATE_BITS)].astype(np.uint64) << np.uint64(63))
     first = np.searchsorted(row, np.arange(len(offsets)))
     for a, b in zip(first[:-1], first[1:], strict=True):
         if b - a >= WIDTH:
@@ -142,26 +133,6 @@ def _shared_part(sets: DataFrame) -> float:
     return found.agg(F.try_divide(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.sum("count"))).first()[0] or 0.0
 
 
-def _frequent(docs: DataFrame, total: int) -> np.ndarray:
-    """Marks the shingles of two or more sampled texts.
-
-    At most about ``SAMPLE_DOCUMENTS`` texts are looked at and the marks have a fixed size.
-    """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(total, 1))
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = np.concatenate(list(shingle_sets(batch.column(0))))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["t"])
-
-    counted = sample.mapInArrow(run, "t long").groupBy("t").count()
-    slot = F.shiftrightunsigned("t", 64 - LATE_BITS).cast("int")
-    late = np.zeros(1 << LATE_BITS, bool)
-    late[counted.where("count > 1").select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    return late
-
-
 def boundary_size(sizes: list[tuple[int, int]], shared: float) -> int:
     """The largest light size: the one with the least total of keys and expected comparisons.
 
@@ -209,14 +180,11 @@ def meeting_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = key[-1], s[-1], n[-1], r[-1], far[-1], first[-1], idle[-1]
 
 
-def _shared_keys(docs: DataFrame, late: np.ndarray, boundary: int) -> DataFrame:
+def _shared_keys(docs: DataFrame, boundary: int) -> DataFrame:
     """``key, s, n, r`` (size and reach) of every key that sets which may be similar have."""
-    sent = docs.sparkSession.sparkContext.broadcast(late)
-
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column="text"):
-            plain = shingle_sets(batch.column(0))
-            seen = {int(set_id(x)): y for x, y in zip(plain, shingle_sets(batch.column(0), sent.value), strict=True)}
+            seen = {int(set_id(x)): x for x in shingle_sets(batch.column(0))}
             found = [keys(x, boundary) for x in seen.values()]
             times = [len(x) for x, _ in found]
             yield pa.RecordBatch.from_arrays([
@@ -349,7 +317,7 @@ def components(docs: DataFrame) -> DataFrame:
     nodes = tables.save(every.where("n > 0").groupBy("s").agg(F.min("doc_id").alias("first"), F.first("n").alias("n")))
     sizes = [tuple(r) for r in nodes.groupBy("n").count().collect()]
     boundary = boundary_size(sizes, _shared_part(sets))
-    shared_keys = tables.save(_shared_keys(docs, _frequent(docs, sum(c for _, c in sizes)), boundary))
+    shared_keys = tables.save(_shared_keys(docs, boundary))
 
     # In the first round each set tries the set that shares most of its keys with others. In a group
     # of near copies that is one with few changes of its own, which most others are similar to. The
