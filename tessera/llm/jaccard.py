@@ -7,6 +7,10 @@ many keys, but hardly ever shared by chance. Large (heavy) sets, whose subsets w
 are found through the inverted lists of single prefix shingles. The size where one gets dearer
 than the other is computed from all sizes and from how often small sets share a single shingle.
 
+The prefixes of heavy sets are a twelfth of the set longer than one common shingle needs, so similar
+sets have a twelfth of the smaller one in common there. A set that shares less with all others
+together is settled before any partner is looked for and before its text is read again.
+
 Only components are asked for, so groups of near copies are not expanded into pairs: documents
 with equal sets are one node, every node is first compared with a few nodes that most of its keys
 point to, and only nodes that still share three quarters of their elements with other components
@@ -38,8 +42,9 @@ HUB_ROUNDS = 2
 HUB_ORDERS = 8
 #: How often sets are left out that share too little with other components, before pairs are listed.
 PRUNING_ROUNDS = 2
-#: The sizes up to which sets may be light.
+#: The sizes up to which sets may be light, and the part of a heavy set that its prefix is longer.
 LIGHT_SIZES = (0, 8, 12, 16, 24, 32, 48, 64, 96, 128)
+LONGER = 12
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -70,7 +75,7 @@ def needed(n: int) -> int:
 
 def prefix(n: int) -> int:
     """How many single elements of a set of size ``n`` are keys."""
-    return n - needed(n) + 1
+    return n - needed(n) + 1 + n // LONGER
 
 
 def keys(ordered: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +106,7 @@ def more_keys(n: str, m: str) -> str:
     elements with a reach of ``a - l + 1`` or more in both. A larger ``l`` rules out sets that
     have a single phrase in common, a smaller one those that only share a long passage.
     """
-    return f"((3 * ({n} + {m}) + 6) div 7 - (3 * greatest({n}, {m}) + 3) div 4) div 4"
+    return f"(((3 * ({n} + {m}) + 6) div 7 - (3 * greatest({n}, {m}) + 3) div 4) div 4 + least({n}, {m}) div {LONGER})"
 
 
 def may_meet(n: str, r: str, m: str, q: str) -> str:
@@ -251,12 +256,23 @@ def _candidates(apart: DataFrame, turn: int) -> DataFrame:
     return best.groupBy(F.least("s", "v.hub").alias("a"), F.greatest("s", "v.hub").alias("b")).agg(F.max("v.count").alias("c"))
 
 
-def _apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
+def _promising(shared: DataFrame, boundary: int) -> DataFrame:
+    """The keys of those sets that have enough of them for a link, with their number ``t``.
+
+    A partner of a set of size ``n`` has at least ``0.75 n`` elements, and both have more than a
+    twelfth of these as common keys, unless they are light.
+    """
+    counted = shared.groupBy("s").agg(F.count("*").alias("t"), F.first("n").alias("n"))
+    enough = counted.where(f"n <= {boundary} or t > (3 * n + 3) div 4 div {LONGER}")
+    return shared.join(enough.select("s", "t"), "s")
+
+
+def _apart(shared: DataFrame, labels: DataFrame, boundary: int) -> DataFrame:
     """``key, s, n, r, t, c`` of the keys that sets of different components ``c`` have."""
     placed = shared.drop("c").join(labels, F.col("s") == F.col("node"), "left").select(
-        "key", "s", "n", "r", "t", F.coalesce("label", "s").alias("c"))
+        "key", "s", "n", "r", F.coalesce("label", "s").alias("c"))
     mixed = placed.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo <> hi").select("key")
-    return placed.join(mixed, "key")
+    return _promising(placed.join(mixed, "key"), boundary)
 
 
 def _last_links(apart: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -322,8 +338,7 @@ def components(docs: DataFrame) -> DataFrame:
     # In the first round each set tries the set that shares most of its keys with others. In a group
     # of near copies that is one with few changes of its own, which most others are similar to. The
     # next round tries random partners. So large groups are joined before any pairs are listed.
-    central = shared_keys.groupBy("s").agg(F.count("*").alias("t"))
-    apart = tables.save(shared_keys.join(central, "s").withColumn("c", F.col("s")))
+    apart = tables.save(_promising(shared_keys, boundary).withColumn("c", F.col("s")))
     links = labels = None
     for turn in range(HUB_ROUNDS):
         found = _linked(_candidates(apart, turn), nodes, docs, boundary)
@@ -331,7 +346,7 @@ def components(docs: DataFrame) -> DataFrame:
         if not found.take(1):
             break
         labels = connected_components(links)
-        apart = tables.save(_apart(apart, labels))
+        apart = tables.save(_apart(apart, labels, boundary))
 
     # Every pair that may be similar and is not yet connected is compared, so no link is lost.
     found = _last_links(apart, nodes, docs)

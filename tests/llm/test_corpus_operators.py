@@ -121,6 +121,16 @@ def test_near_duplicates_in_a_large_group(spark, with_original):
     check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), rows)
 
 
+def test_texts_that_share_a_short_passage_are_settled_by_their_keys(spark):
+    rng = random.Random(9)
+    passage, copied = words(rng, 25), words(rng, 200)
+    texts = [f"{words(rng, 100)} {passage} {words(rng, 100)}" for _ in range(40)] + [copied, f"{copied} more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shared = jaccard._shared_keys(docs, 0)
+    assert shared.select("s").distinct().count() > 20
+    assert jaccard._promising(shared, 0).select("s").distinct().count() == 2
+
+
 def test_shared_keys_of_small_sets_are_counted_in_all_texts(spark):
     rng = random.Random(4)
     passages = [words(rng, 30) for _ in range(50)]
