@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import struct
@@ -45,6 +46,8 @@ INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "u1"), ("offset", "<u8"), ("pac
 KNOWN_WORDS = 60_000
 #: After a word, each of these is a token of its own.
 MARKS = (".", ",", "!", "?")
+#: Characters that are encoded at once, or one text: their words and tokens take many times the memory.
+PART_CHARS = 1 << 19
 
 
 class Encoder:
@@ -86,6 +89,11 @@ class Encoder:
         self.known.update(zip(rest, self._ids(rest), strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        ends = np.cumsum([0, *map(len, texts)]) // PART_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(ends[:-1])) + 1).tolist(), len(texts)]
+        return [ids for a, b in itertools.pairwise(cuts) for ids in self._encoded(texts[a:b])]
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
         if not self.by_words:
             return self._ids(texts)
         words = [t.replace("\n", " ").split(" ") for t in texts]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -58,3 +59,17 @@ def test_empty_table(spark, definition, scratch):
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", definition, end_id=2)
     assert token_files.read_tokens(spark, f"{scratch}/none").collect() == []
     assert token_files.shard_starts(spark, f"{scratch}/none").collect() == []
+
+
+def test_many_texts_take_little_memory(definition):
+    text = " ".join(random.Random(3).choices("one two three four five six seven".split(), k=20_000))
+    encode = token_files.Encoder(definition)
+    want = encode([text])
+    tracemalloc.start()
+    try:
+        found = encode([text] * 50)
+        peak = tracemalloc.get_traced_memory()[1] - sum(map(len, found))
+    finally:
+        tracemalloc.stop()
+    assert found == want * 50
+    assert peak < 12 << 20
