@@ -29,6 +29,8 @@ ORDER = 3
 UNKNOWN = "und"
 #: Characters in a chunk of training text.
 CHUNK = 4000
+#: Bytes whose code lengths are looked up at once: a task needs a few megabytes for them, however long the texts.
+BLOCK = 1 << 16
 
 
 class ContextTrees:
@@ -82,19 +84,24 @@ class ContextTrees:
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """Bits of every text (rows) under every language (columns)."""
         raw, offsets = text_buffer(column)
-        symbols, start = self.symbol[raw], self.symbol[10]
-        context = np.zeros(len(raw), np.int64)
-        for back in range(ORDER, 0, -1):
-            before = np.full(len(raw), start)
-            before[back:] = symbols[:-back]
-            for k in range(back):  # a text starts as if after line breaks, not after its neighbour
-                at = offsets[:-1] + k
-                before[at[at < offsets[1:]]] = start
-            context = context * self.size + before
-        bits = self.bits[self.node[context] * np.int64(self.size) + symbols]
-        sums = np.zeros((len(raw) + 1, len(self.languages)))
-        np.cumsum(bits, axis=0, dtype=np.float64, out=sums[1:])
-        return sums[offsets[1:]] - sums[offsets[:-1]]
+        found, start = np.zeros((len(offsets) - 1, len(self.languages))), self.symbol[10]
+        for a in range(0, len(raw), BLOCK):
+            b, before = min(a + BLOCK, len(raw)), min(a, ORDER)
+            symbols = np.concatenate([np.full(ORDER - before, start), self.symbol[raw[a - before:b]]])
+            first, last = np.searchsorted(offsets, a, "right") - 1, np.searchsorted(offsets, b)
+            rows = offsets[first:last + 1] - a
+            context = np.zeros(b - a, np.int64)
+            for back in range(ORDER, 0, -1):
+                older = symbols[ORDER - back:ORDER - back + b - a].copy()
+                for k in range(back):  # a text starts as if after line breaks, not after its neighbour
+                    at = rows[:-1] + k
+                    older[at[(at >= 0) & (at < np.minimum(rows[1:], b - a))]] = start
+                context = context * self.size + older
+            sums = np.zeros((b - a + 1, len(self.languages)))
+            np.cumsum(self.bits[self.node[context] * np.int64(self.size) + symbols[ORDER:]], axis=0, dtype=np.float64, out=sums[1:])
+            cuts = np.clip(rows, 0, b - a)
+            found[first:last] += sums[cuts[1:]] - sums[cuts[:-1]]
+        return found
 
     def predict(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language of every text and its probability, all languages being equally likely."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -224,6 +225,21 @@ def test_languages_of_long_or_copied_texts_are_learned(spark):
     assert language.train(df, sample_bytes=5000).languages == ["xx", "yy"]
 
 
+def test_long_texts_take_little_memory(monkeypatch):
+    rng = random.Random(6)
+    texts = [None, "", *("".join(rng.choices("abcdé \n", k=rng.randint(1, 40))) for _ in range(60)), "no end " * 500_000]
+    trees = language.ContextTrees(["xx", "yy"], {"xx": [b"no end of it"], "yy": [b"abcd abc ab a"]})
+    tracemalloc.start()
+    try:
+        bits = trees.code_lengths(pa.array(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 << 20
+    monkeypatch.setattr(language, "BLOCK", 7)  # texts begin, end and go on everywhere in a block
+    assert trees.code_lengths(pa.array(texts[:-1])) == pytest.approx(bits[:-1])
+
+
 def test_texts_stay_where_no_language_is_given(spark, docs):
     bare = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, bare, "")
