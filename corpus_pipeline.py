@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from tessera.llm import decontamination, jaccard, language, mixing, pseudonyms
+from tessera.llm.scratch import brief_shuffles
 from tessera.sources.tables import load_table, table_path
 from tessera.sources.workspace import checkpoint_root
 
@@ -135,6 +136,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        found = stage(spark, docs, data_dir)
+        with brief_shuffles(spark):
+            found.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

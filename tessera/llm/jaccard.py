@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrays import LOWER, SpanHash, mix, sequence_hash, slices, text_buffer, words
 from tessera.llm.components import connected_components
-from tessera.llm.scratch import Scratch
+from tessera.llm.scratch import Scratch, brief_shuffles
 from tessera.sources.tables import load_table
 
 WIDTH = 5
@@ -135,7 +135,8 @@ def _shared_part(sets: DataFrame) -> float:
     """Which part of the single keys of all sets that may be light belongs to two sets or more."""
     small = sets.where("single is not null").dropDuplicates(["s"])
     found = small.select(F.explode("single").alias("t")).groupBy("t").count()
-    return found.agg(F.try_divide(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.sum("count"))).first()[0] or 0.0
+    with brief_shuffles(sets.sparkSession):
+        return found.agg(F.try_divide(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.sum("count"))).first()[0] or 0.0
 
 
 def boundary_size(sizes: list[tuple[int, int]], shared: float) -> int:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import tracemalloc
 from collections import Counter
 
@@ -17,8 +18,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import (decontamination, jaccard, language, mixing, outliers, pseudo_likelihood, pseudonyms,
+from tessera.llm import (arrays, decontamination, jaccard, language, mixing, outliers, pseudo_likelihood, pseudonyms,
                          repeats, reputation, warc)
+from tessera.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -296,6 +298,34 @@ def test_outliers_and_likelihoods_judge_odd_rows(docs):
     assert len(scores) == docs.count() and all((r.mean_log_likelihood is None) == (r.n_words == 0) for r in scores)
 
 
+def test_shingles_of_many_texts_take_little_memory(monkeypatch):
+    monkeypatch.setattr(arrays, "_powers", {})
+    batch = pa.RecordBatch.from_pydict({"text": [words(random.Random(8), 2000)] * 400})
+    tracemalloc.start()
+    try:
+        n = sum(len(x) for part in arrays.slices([batch]) for x in jaccard.shingle_sets(part.column(0)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 400 * 1996
+    assert peak < 50 << 20
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def files():
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {b for b in manager.getAllBlocks().mkString("\n").split("\n") if b.startswith("shuffle_")}
+
+    before = files()
+    saved = Scratch(spark).save(spark.range(1000).repartition(5, "id"))
+    for _ in range(50):  # files are removed in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert saved.count() == 1000
+
+
 def test_likelihoods_know_every_word(spark, monkeypatch):
     rng = random.Random(8)
     common = words(rng, 90).split()
