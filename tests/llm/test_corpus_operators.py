@@ -336,6 +336,41 @@ def test_likelihoods_know_every_word(spark, monkeypatch):
     assert {r.doc_id: r.log_likelihood for r in pseudo_likelihood.scored(df).collect()} == pytest.approx(want, rel=1e-3)
 
 
+def plain_training(network, kinds, row, batch=512, rate=0.5):
+    """The gradient steps of a softmax as they are written in books."""
+    around = network.neighbours(kinds, row)
+    order = np.random.default_rng(11).permutation(len(kinds))
+    for at in np.split(order, range(batch, len(order), batch)):
+        near = around[:, at]
+        hidden = np.tanh(sum(network.near[x] for x in near))
+        logits = hidden @ network.out + network.bias
+        chance = np.exp(logits - logits.max(1, keepdims=True))
+        chance /= chance.sum(1, keepdims=True)
+        chance[np.arange(len(at)), kinds[at]] -= 1
+        back = (chance @ network.out.T) * (1 - hidden * hidden)
+        network.out -= rate / batch * hidden.T @ chance
+        network.bias -= rate / batch * chance.sum(0)
+        cells = (near[:, :, None] * pseudo_likelihood.SIZE + np.arange(pseudo_likelihood.SIZE)).ravel()
+        step = np.bincount(cells, np.tile(back.ravel(), len(near)), network.near.size)
+        network.near -= (rate / batch * step).astype(np.float32).reshape(network.near.shape)
+
+
+def test_training_takes_less_time_than_plain_steps():
+    rng = np.random.default_rng(3)
+    kinds, row = np.minimum(rng.geometric(0.03, 100_100), pseudo_likelihood.CLASSES) - 1, np.arange(100_100) // 90
+    total = np.bincount(kinds, minlength=pseudo_likelihood.CLASSES)
+    seconds = {}
+    for _ in range(4):
+        trained = []
+        for train in (plain_training, pseudo_likelihood.Network.train):
+            network, start = pseudo_likelihood.Network(total), time.thread_time()
+            train(network, kinds, row)
+            seconds[train] = min(seconds.get(train, np.inf), time.thread_time() - start)
+            trained.append(network.weights())
+        np.testing.assert_allclose(trained[1], trained[0], atol=1e-5)
+    assert seconds[pseudo_likelihood.Network.train] < 0.8 * seconds[plain_training]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages(spark, docs, tmp_path, empty):
     spark.createDataFrame([(1, "an item that no document holds " * 3)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
