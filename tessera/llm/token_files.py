@@ -23,18 +23,22 @@ import hashlib
 import itertools
 import json
 import os
+import string
 import struct
+import unicodedata
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tessera.llm.arrays import slices
 from tessera.sources.tables import load_table
@@ -43,18 +47,25 @@ from tessera.sources.workspace import checkpoint_root
 FOOTER = "<QQQQB32s"
 INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "u1"), ("offset", "<u8"), ("packed", "<u4"), ("n_tokens", "<u8")])
 #: A word's ids are kept for its next occurrence; a process keeps at most about three times so many.
-KNOWN_WORDS = 60_000
-#: After a word, each of these is a token of its own.
-MARKS = (".", ",", "!", "?")
+KNOWN_WORDS = 150_000
+#: Marks after a word are encoded by themselves.
+MARKS = string.punctuation
+#: New words that are encoded as one text.
+JOINED_WORDS = 4096
 #: Characters that are encoded at once, or one text: their words and tokens take many times the memory.
-PART_CHARS = 1 << 19
+PART_CHARS = 1 << 20
+
+
+def _is_letters(word: str) -> bool:
+    """Whether a word has only letters, in its normal form too: some letters fall apart into a letter and an accent."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word.lower()).isalpha())
 
 
 class Encoder:
     """Serialized ids of texts under a tokenizer given as JSON.
 
     Tokenizers that drop white space and mark the ends of words give a text the ids of its words in a row.
-    For these, each different word is encoded once only, and many new words in one call.
+    For these, each different word is encoded once only, without the marks after it, and many new words in one call.
     """
 
     def __init__(self, definition: str):
@@ -64,29 +75,54 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        a, b, stop, both = self._ids(["a", "b", ".", " a b.\nb "])
-        self.by_words = bool(suffix) and both == a + b + stop + b
+        a, b, marks, both = self._ids(["a", "é", "'.$$", " a é'.$$\né "])
+        self.by_words = bool(suffix) and both == a + b + marks + b
         if self.by_words:
             vocabulary = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            # Where case does not count, the model takes lower-case ASCII words as they are, without the steps before it.
+            self.plain = Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = CharDelimiterSplit(" ")
+            letters = f"{string.ascii_letters} {' '.join(string.ascii_letters)} The QUICK brown"
+            if self.plain.encode(letters.lower(), add_special_tokens=False).ids != self.tokenizer.encode(letters, add_special_tokens=False).ids:
+                self.plain = None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.type).tobytes() for x in found]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encodes new words: those of letters only, one word to the tokenizer each, in one text."""
-        stems = {w: w[:-1] for w in words if w[-1:] in MARKS and w[:-1].isalpha()}
-        plain = [w for w in words.union(stems.values()) if w.isalpha()]
-        data = self._ids([" ".join(plain)])[0]
-        cuts = [0, *((np.flatnonzero(self.ends[np.frombuffer(data, self.type)]) + 1) * self.type.itemsize).tolist()]
-        if len(cuts) == len(plain) + 1:
-            self.known.update(zip(plain, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-            marks = dict(zip(MARKS, self._ids(list(MARKS)), strict=True))
-            self.known.update((w, self.known[stem] + marks[w[-1]]) for w, stem in stems.items())
-        rest = list(words.difference(self.known))
+    def _learn_joined(self, words: tuple[str, ...], tokenizer: Tokenizer, text: str) -> None:
+        """Takes the ids of words from those of a text of them all, unless the text has other ends of words."""
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
+        cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * self.type.itemsize).tolist()]
+        if len(cuts) == len(words) + 1:
+            self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+
+    def _new(self, words: Iterable[str]) -> set[str]:
+        """Those of the words that are not known from this or the time before."""
+        missing = set(words).difference(self.known)
+        new = missing.difference(self.older)
+        again = missing - new
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        return new
+
+    def _learn(self, words: list[str]) -> None:
+        """Makes all these words known: of the new ones, those of letters only are encoded many in one text."""
+        if len(self.known) > KNOWN_WORDS:  # words that do not occur again are forgotten
+            self.known, self.older = {}, self.known
+        new = self._new(words)
+        stems = {word: stem for word in new if word[-1:] in MARKS and _is_letters(stem := word.rstrip(MARKS))}
+        whole = self._new({*new.difference(stems), *stems.values(), *(word[len(stem):] for word, stem in stems.items())})
+        letters = set(filter(_is_letters, whole))
+        ascii_words = set(filter(str.isascii, letters)) if self.plain else set()
+        for part in itertools.batched(ascii_words, JOINED_WORDS):
+            self._learn_joined(part, self.plain, " ".join(part).lower())
+        for part in itertools.batched(letters - ascii_words, JOINED_WORDS):
+            self._learn_joined(part, self.tokenizer, " ".join(part))
+        rest = list(whole.difference(self.known))
         self.known.update(zip(rest, self._ids(rest), strict=True))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in stems.items())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         ends = np.cumsum([0, *map(len, texts)]) // PART_CHARS
@@ -96,14 +132,14 @@ class Encoder:
     def _encoded(self, texts: list[str]) -> list[bytes]:
         if not self.by_words:
             return self._ids(texts)
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:  # words that do not occur again are forgotten
-            self.known, self.older = {}, self.known
-        new = set().union(*words).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
-        self._learn(new - again)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        coded = split.values.dictionary_encode()
+        words = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py().split(" ")
+        self._learn(words)
+        ids = pa.array(map(self.known.__getitem__, words), pa.large_binary())
+        _, ends, data = ids.take(coded.indices).buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in itertools.pairwise(cuts)]
 
 
 @functools.lru_cache(1)

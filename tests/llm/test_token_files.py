@@ -73,3 +73,30 @@ def test_many_texts_take_little_memory(definition):
         tracemalloc.stop()
     assert found == want * 50
     assert peak < 12 << 20
+
+
+def test_words_before_marks_and_odd_letters(definition):
+    """Among them letters that fall apart into a letter and an accent when they are normalized."""
+    words = ["THE", "the", "Ångström", "KEDİ", "İstanbul", "क़", "ΑΣ", "don't", "x1", "é", "<|endoftext|>", "K", "ﬁn", "a\tb", "　"]
+    texts = [" ".join(word + marks for word in words) for marks in ("", ".", ",", "'", "!?", "###", "|>", "'s", "...\n")]
+    direct = Tokenizer.from_str(definition)
+    encode = token_files.Encoder(definition)
+    for _ in range(2):
+        assert [np.frombuffer(x, encode.type).tolist() for x in encode(texts)] == [direct.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_known_words_are_not_encoded_again_before_other_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = token_files.Encoder(file.read())
+    encode(["été maïs"])
+    sent = []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encode.tokenizer = encode.tokenizer, Recorder()
+    found = encode(["été, maïs."])
+    assert not {"été", "maïs"}.intersection(" ".join(sent).split())
+    assert np.frombuffer(found[0], encode.type).tolist() == tokenizer.encode("été, maïs.", add_special_tokens=False).ids
