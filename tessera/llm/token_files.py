@@ -47,9 +47,10 @@ from tessera.sources.workspace import checkpoint_root
 FOOTER = "<QQQQB32s"
 INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "u1"), ("offset", "<u8"), ("packed", "<u4"), ("n_tokens", "<u8")])
 #: A word's ids are kept for its next occurrence; a process keeps at most about three times so many.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 200_000
 #: Marks after a word are encoded by themselves.
 MARKS = string.punctuation
+LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
 #: New words that are encoded as one text.
 JOINED_WORDS = 4096
 #: Characters that are encoded at once, or one text: their words and tokens take many times the memory.
@@ -81,13 +82,19 @@ class Encoder:
             vocabulary = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-            # Where case does not count, the model takes lower-case ASCII words as they are, without the steps before it.
+            # The steps before the model change each Latin letter by itself, so words of these go to the model at once.
             self.plain = Tokenizer(self.tokenizer.model)
             self.plain.pre_tokenizer = CharDelimiterSplit(" ")
-            letters = f"{string.ascii_letters} {' '.join(string.ascii_letters)} The QUICK brown"
-            if self.plain.encode(letters.lower(), add_special_tokens=False).ids != self.tokenizer.encode(letters, add_special_tokens=False).ids:
+            self.letters = str.maketrans({letter: self._prepared(letter) for letter in LATIN})
+            probe = f"{LATIN} {' '.join(LATIN)} The QUICK brown"
+            if self.plain.encode(probe.translate(self.letters), add_special_tokens=False).ids != self.tokenizer.encode(probe, add_special_tokens=False).ids:
                 self.plain = None
 
+    def _prepared(self, text: str) -> str:
+        """A text as the model gets it."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.type).tobytes() for x in found]
@@ -115,10 +122,10 @@ class Encoder:
         stems = {word: stem for word in new if word[-1:] in MARKS and _is_letters(stem := word.rstrip(MARKS))}
         whole = self._new({*new.difference(stems), *stems.values(), *(word[len(stem):] for word, stem in stems.items())})
         letters = set(filter(_is_letters, whole))
-        ascii_words = set(filter(str.isascii, letters)) if self.plain else set()
-        for part in itertools.batched(ascii_words, JOINED_WORDS):
-            self._learn_joined(part, self.plain, " ".join(part).lower())
-        for part in itertools.batched(letters - ascii_words, JOINED_WORDS):
+        latin = {word for word in letters if word.isascii() or max(word) <= LATIN[-1]} if self.plain else set()
+        for part in itertools.batched(latin, JOINED_WORDS):
+            self._learn_joined(part, self.plain, " ".join(part).translate(self.letters))
+        for part in itertools.batched(letters - latin, JOINED_WORDS):
             self._learn_joined(part, self.tokenizer, " ".join(part))
         rest = list(whole.difference(self.known))
         self.known.update(zip(rest, self._ids(rest), strict=True))
